@@ -103,7 +103,8 @@ def add_product_features(products: DataFrame) -> DataFrame:
 # orders ----------------------------------------------------------------------
 
 def weekday_name(day_of_week) -> F.Column:
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), day_of_week + 1)
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return F.when(day_of_week.isNotNull(), F.element_at(names, day_of_week + 1))
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
@@ -257,3 +258,99 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, version: str)
         report = report.unionByName(p)
     sinks.write_parquet(report.coalesce(1), f"{root}/report")
     return spark.read.parquet(f"{root}/report")
+
+
+# DuckDB statements of the cleaned tables, used to check the Spark plans ----------------
+
+_DUCK_WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
+
+
+def _duck_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')"
+
+
+def _duck_date(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({expr}, '%Y-%m-%d')::DATE END")
+
+
+CLEAN_ORDER_LINES_SQL = """
+SELECT item_id, order_id, product_id, quantity, unit_price,
+       coalesce(discount, 0)::DECIMAL(4,2) AS discount,
+       round(quantity * unit_price * (1 - coalesce(discount, 0)), 2) AS line_total,
+       round(quantity * unit_price * coalesce(discount, 0), 2) AS line_discount_amount
+FROM (SELECT DISTINCT * FROM order_lines) WHERE quantity > 0
+"""
+
+CLEAN_ORDERS_SQL = f"""
+SELECT order_id, user_id, order_date, total_amount, discount_amount, actual_amount,
+       {_duck_strip("coalesce(payment_method, 'unknown')")} AS payment_method,
+       coalesce(shipping_method, 'standard') AS shipping_method,
+       CASE WHEN shipping_cost < 0 THEN 0 ELSE shipping_cost END AS shipping_cost,
+       {_duck_strip("order_status")} AS order_status,
+       {_duck_strip("coalesce(shipping_province, 'unknown')")} AS shipping_province,
+       {_duck_strip("coalesce(shipping_city, 'unknown')")} AS shipping_city,
+       CASE WHEN actual_amount < 0 THEN 1 ELSE 0 END AS negative_amount_flag,
+       strftime(order_date, '%Y-%m') AS order_month, year(order_date) AS order_year,
+       hour(order_date) AS order_hour, isodow(order_date) - 1 AS day_of_week,
+       dayname(order_date) AS day_of_week_name,
+       CASE WHEN isodow(order_date) >= 6 THEN 1 WHEN order_date IS NOT NULL THEN 0 END AS is_weekend
+FROM shop_orders
+"""
+
+CLEAN_REVIEWS_SQL = f"""
+SELECT review_id, user_id, product_id, order_id, rating::INT AS rating,
+       coalesce(review_text, '') AS review_text,
+       {_duck_date("review_date")} AS review_date,
+       CASE WHEN is_verified_purchase IS NULL OR {_duck_strip("is_verified_purchase")} = '' THEN true
+            WHEN lower({_duck_strip("is_verified_purchase")}) IN ('true', '1') THEN true
+            WHEN lower({_duck_strip("is_verified_purchase")}) IN ('false', '0') THEN false END
+         AS is_verified_purchase,
+       length(coalesce(review_text, '')) AS review_length
+FROM reviews
+"""
+
+_DUCK_AGE_GROUP = " ".join(
+    f"WHEN a > {lo} AND a <= {hi} THEN '{label}'" for label, lo, hi in AGE_GROUPS)
+
+CLEAN_SHOPPERS_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM shoppers),
+m AS (SELECT trunc(median(age))::INT AS med FROM u),
+f AS (SELECT u.*, coalesce(age, (SELECT med FROM m)) AS a FROM u)
+SELECT user_id, username, real_name, email, phone, coalesce(gender, 'unknown') AS gender, a AS age,
+       {_duck_strip("coalesce(province, 'unknown')")} AS province,
+       {_duck_strip("coalesce(city, 'unknown')")} AS city,
+       {_duck_date("registration_date")} AS registration_date,
+       {_duck_strip("coalesce(membership_level, 'regular')")} AS membership_level,
+       coalesce(total_orders, 0) AS total_orders, coalesce(total_spent, 0) AS total_spent,
+       coalesce(avg_order_value, 0) AS avg_order_value,
+       {_duck_date("first_order_date")} AS first_order_date,
+       {_duck_date("last_order_date")} AS last_order_date,
+       coalesce(total_reviews, 0) AS total_reviews, coalesce(avg_rating_given, 0) AS avg_rating_given,
+       coalesce(account_age_days, 0) AS account_age_days,
+       CASE WHEN a < 10 OR a > 100 THEN 1 ELSE 0 END AS age_outlier_flag,
+       CASE {_DUCK_AGE_GROUP} END AS age_group
+FROM f
+"""
+
+CLEAN_PRODUCTS_SQL = f"""
+WITH mr AS (SELECT round(median(rating_avg::DECIMAL(18,6)), 1) AS v FROM products),
+mp AS (SELECT round(median(price::DECIMAL(18,6)), 2) AS v FROM products WHERE price >= 0),
+p AS (
+  SELECT product_id, product_name, coalesce(category, 'other') AS category,
+         coalesce(subcategory, 'other') AS subcategory,
+         {_duck_strip("coalesce(brand, 'unknown_brand')")} AS brand,
+         (CASE WHEN price < 0 THEN (SELECT v FROM mp) ELSE price END)::DECIMAL(10,2) AS price,
+         cost_price, stock_quantity, sales_count,
+         coalesce(rating_avg, (SELECT v FROM mr))::DECIMAL(3,1) AS rating_avg, listing_date,
+         {_duck_strip("coalesce(status, 'on_sale')")} AS status
+  FROM products),
+q AS (SELECT quantile_cont(price::DOUBLE, [0.25, 0.5, 0.75]) AS qs FROM p)
+SELECT p.*, CASE WHEN price < cost_price THEN 1 ELSE 0 END AS price_below_cost_flag,
+       CASE WHEN price <= qs[1] THEN 'low' WHEN price <= qs[2] THEN 'mid'
+            WHEN price <= qs[3] THEN 'high' ELSE 'premium' END AS price_tier,
+       round(100 * (price - cost_price) / nullif(price, 0), 2)::DOUBLE AS profit_margin,
+       CASE WHEN stock_quantity > 0 THEN round(sales_count::DECIMAL(20,6) / stock_quantity, 4) END::DOUBLE
+         AS turnover_ratio
+FROM p, q
+"""
