@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martcraft.operators.shares import top_k
+from martcraft.plans.cleaning import CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL
 from martcraft.sources.tables import ShopTables
 
 
@@ -109,3 +110,36 @@ def cooccurrence_mart(order_facts: DataFrame, top: int = 20) -> DataFrame:
 
 def subcategory_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence_mart(ShopTables(spark, data_dir).order_facts)
+
+
+# DuckDB statements (brute-force self-join over baskets), used to check the Spark plans
+_FACT_SUBCATEGORIES = f"""(SELECT l.order_id, p.subcategory FROM ({CLEAN_ORDER_LINES_SQL}) l
+  LEFT JOIN ({CLEAN_PRODUCTS_SQL}) p ON p.product_id = l.product_id WHERE p.subcategory IS NOT NULL)"""
+
+SUBCATEGORY_BASKETS_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, subcategory FROM {_FACT_SUBCATEGORIES}),
+s AS (SELECT order_id, count(*) AS basket_size FROM b GROUP BY order_id HAVING count(*) >= 2)
+SELECT b.order_id, b.subcategory, s.basket_size::INT AS basket_size FROM b JOIN s USING (order_id)
+"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH b AS ({SUBCATEGORY_BASKETS_SQL}),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+c AS (SELECT subcategory, count(*) AS c FROM b GROUP BY subcategory),
+p AS (SELECT x.subcategory AS a, y.subcategory AS b, count(*) AS pair_count
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.subcategory < y.subcategory GROUP BY 1, 2),
+t AS (SELECT * FROM p ORDER BY pair_count DESC, a, b LIMIT 200)
+SELECT a, b, pair_count, round(pair_count / (SELECT n FROM n), 6) AS support,
+       round(pair_count / ca.c, 4) AS confidence_ab, round(pair_count / cb.c, 4) AS confidence_ba,
+       round(pair_count * (SELECT n FROM n) / (ca.c * cb.c), 4) AS lift, ca.c AS count_a, cb.c AS count_b
+FROM t JOIN c ca ON ca.subcategory = t.a JOIN c cb ON cb.subcategory = t.b
+"""
+
+COOCCURRENCE_SQL = f"""
+WITH b AS ({SUBCATEGORY_BASKETS_SQL}),
+top AS (SELECT subcategory FROM b GROUP BY subcategory ORDER BY count(*) DESC, subcategory LIMIT 20),
+p AS (SELECT x.subcategory AS x, y.subcategory AS y, count(*) AS n
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.subcategory <> y.subcategory GROUP BY 1, 2)
+SELECT t1.subcategory AS x, t2.subcategory AS y, coalesce(p.n, 0) AS baskets
+FROM top t1 JOIN top t2 ON t1.subcategory <> t2.subcategory LEFT JOIN p ON p.x = t1.subcategory AND p.y = t2.subcategory
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.functions.columns import pct, round_half_up
+from martcraft.plans.cleaning import CLEAN_ORDERS_SQL
 from martcraft.sources.tables import ShopTables
 
 
@@ -49,3 +50,18 @@ def retention_by_period_mart(retention: DataFrame) -> DataFrame:
 
 def retention_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_by_period_mart(cohort_retention(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = """
+WITH co AS ({clean_orders}),
+a AS (SELECT DISTINCT user_id, strptime(order_month || '-01', '%Y-%m-%d')::DATE AS m FROM co WHERE order_date IS NOT NULL),
+f AS (SELECT user_id, min(m) AS cohort FROM a GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS size FROM f GROUP BY cohort),
+k AS (SELECT * FROM s ORDER BY size DESC, cohort LIMIT 12),
+g AS (SELECT cohort, size, unnest(generate_series(cohort, (SELECT max(m) FROM a), INTERVAL 1 MONTH))::DATE AS m FROM k),
+act AS (SELECT f.cohort, a.m, count(*) AS active FROM a JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort, strftime(g.m, '%Y-%m') AS order_month,
+       datediff('month', g.cohort, g.m)::INT AS age_months, size AS cohort_size, coalesce(active, 0) AS active,
+       round(100 * coalesce(active, 0) / size, 2) AS retention_pct
+FROM g LEFT JOIN act ON act.cohort = g.cohort AND act.m = g.m
+""".replace("{clean_orders}", CLEAN_ORDERS_SQL)

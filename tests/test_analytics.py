@@ -54,47 +54,18 @@ def test_segment_tables_are_consistent(spark, sf001):
     assert grid["users"].sum() == seg.filter("membership_level is not null").count()
 
 
-RFM_RULES_SQL = """
-WITH u AS (SELECT DISTINCT * FROM shoppers),
-o AS (SELECT user_id, max(order_date)::DATE AS last_day, count(*) AS freq, sum(actual_amount) AS mon
-      FROM shop_orders GROUP BY user_id),
-j AS (SELECT u.user_id, u.real_name, u.membership_level, datediff('day', o.last_day, DATE '2026-07-31')::INT AS recency_days,
-             coalesce(o.freq, 0) AS frequency, o.mon FROM u LEFT JOIN o USING (user_id)),
-s AS (SELECT *, CASE WHEN recency_days <= 30 THEN 5 WHEN recency_days <= 90 THEN 4 WHEN recency_days <= 180 THEN 3
-                     WHEN recency_days <= 365 THEN 2 ELSE 1 END AS r_score,
-                CASE WHEN frequency >= 20 THEN 5 WHEN frequency >= 10 THEN 4 WHEN frequency >= 5 THEN 3
-                     WHEN frequency >= 2 THEN 2 ELSE 1 END AS f_score,
-                CASE WHEN mon >= 50000 THEN 5 WHEN mon >= 20000 THEN 4 WHEN mon >= 5000 THEN 3
-                     WHEN mon >= 1000 THEN 2 ELSE 1 END AS m_score FROM j)
-SELECT user_id, real_name, membership_level, recency_days, frequency, mon::DOUBLE AS monetary, r_score, f_score, m_score,
-       r_score + f_score + m_score AS rfm_total,
-       CASE WHEN r_score + f_score + m_score >= 13 THEN 'high_value' WHEN r_score + f_score + m_score >= 9 THEN 'mid_value'
-            WHEN r_score + f_score + m_score >= 5 THEN 'regular' ELSE 'low_value' END AS rfm_segment
-FROM s
-"""
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_rfm_rules_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert_frames_match(rfm.rfm_rules(spark, data_dir), duck(data_dir), RFM_RULES_SQL, key=["user_id"])
+    assert_frames_match(rfm.rfm_rules(spark, data_dir), duck(data_dir), rfm.RFM_RULES_SQL, key=["user_id"])
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_rfm_valid_orders_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    sql = (RFM_RULES_SQL
-           .replace("FROM shop_orders GROUP BY user_id",
-                    "FROM shop_orders WHERE order_status IN ('completed','shipped','to_ship') GROUP BY user_id")
-           .replace("FROM u LEFT JOIN o USING (user_id)),",
-                    "FROM u LEFT JOIN o USING (user_id) WHERE o.user_id IS NOT NULL OR u.user_id NOT IN "
-                    "(SELECT user_id FROM shop_orders)),")
-           .replace("SELECT user_id, real_name, membership_level, recency_days",
-                    "SELECT user_id, real_name, province, membership_level, recency_days")
-           .replace("SELECT u.user_id, u.real_name, u.membership_level",
-                    "SELECT u.user_id, u.real_name, u.province, u.membership_level")
-           .rstrip() + " ORDER BY monetary DESC NULLS LAST, user_id LIMIT 30")
-    assert_frames_match(rfm.rfm_valid_orders(spark, data_dir), duck(data_dir), sql, key=["user_id"])
+    assert_frames_match(rfm.rfm_valid_orders(spark, data_dir), duck(data_dir), rfm.RFM_VALID_ORDERS_SQL, key=["user_id"])
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
@@ -120,25 +91,12 @@ def test_churn_summaries(spark, sf001):
     assert len(top) <= 10 and list(top["at_risk"]) == sorted(top["at_risk"], reverse=True)
 
 
-COHORT_SQL = """
-WITH co AS ({clean_orders}),
-a AS (SELECT DISTINCT user_id, strptime(order_month || '-01', '%Y-%m-%d')::DATE AS m FROM co WHERE order_date IS NOT NULL),
-f AS (SELECT user_id, min(m) AS cohort FROM a GROUP BY user_id),
-s AS (SELECT cohort, count(*) AS size FROM f GROUP BY cohort),
-k AS (SELECT * FROM s ORDER BY size DESC, cohort LIMIT 12),
-g AS (SELECT cohort, size, unnest(generate_series(cohort, (SELECT max(m) FROM a), INTERVAL 1 MONTH))::DATE AS m FROM k),
-act AS (SELECT f.cohort, a.m, count(*) AS active FROM a JOIN f USING (user_id) GROUP BY 1, 2)
-SELECT strftime(g.cohort, '%Y-%m') AS cohort, strftime(g.m, '%Y-%m') AS order_month,
-       datediff('month', g.cohort, g.m)::INT AS age_months, size AS cohort_size, coalesce(active, 0) AS active,
-       round(100 * coalesce(active, 0) / size, 2) AS retention_pct
-FROM g LEFT JOIN act ON act.cohort = g.cohort AND act.m = g.m
-""".replace("{clean_orders}", cleaning.CLEAN_ORDERS_SQL)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_cohort_retention_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert_frames_match(cohort.cohort_retention(spark, data_dir), duck(data_dir), COHORT_SQL,
+    assert_frames_match(cohort.cohort_retention(spark, data_dir), duck(data_dir), cohort.COHORT_RETENTION_SQL,
                         key=["cohort", "order_month"])
     by_period = cohort.retention_by_period(spark, data_dir).toPandas()
     ret = cohort.cohort_retention(spark, data_dir).toPandas()

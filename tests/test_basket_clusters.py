@@ -4,47 +4,17 @@ import pytest
 from martcraft.plans import basket, clustering, cleaning
 from tests.compare import assert_frames_match, duck
 
-FACTS = f"""(SELECT l.order_id, p.subcategory FROM ({cleaning.CLEAN_ORDER_LINES_SQL}) l
-  LEFT JOIN ({cleaning.CLEAN_PRODUCTS_SQL}) p ON p.product_id = l.product_id WHERE p.subcategory IS NOT NULL)"""
-
-BASKETS_SQL = f"""
-WITH b AS (SELECT DISTINCT order_id, subcategory FROM {FACTS}),
-s AS (SELECT order_id, count(*) AS basket_size FROM b GROUP BY order_id HAVING count(*) >= 2)
-SELECT b.order_id, b.subcategory, s.basket_size::INT AS basket_size FROM b JOIN s USING (order_id)
-"""
-
-RULES_SQL = f"""
-WITH b AS ({BASKETS_SQL}),
-n AS (SELECT count(DISTINCT order_id) AS n FROM b),
-c AS (SELECT subcategory, count(*) AS c FROM b GROUP BY subcategory),
-p AS (SELECT x.subcategory AS a, y.subcategory AS b, count(*) AS pair_count
-      FROM b x JOIN b y ON x.order_id = y.order_id AND x.subcategory < y.subcategory GROUP BY 1, 2),
-t AS (SELECT * FROM p ORDER BY pair_count DESC, a, b LIMIT 200)
-SELECT a, b, pair_count, round(pair_count / (SELECT n FROM n), 6) AS support,
-       round(pair_count / ca.c, 4) AS confidence_ab, round(pair_count / cb.c, 4) AS confidence_ba,
-       round(pair_count * (SELECT n FROM n) / (ca.c * cb.c), 4) AS lift, ca.c AS count_a, cb.c AS count_b
-FROM t JOIN c ca ON ca.subcategory = t.a JOIN c cb ON cb.subcategory = t.b
-"""
-
-COOC_SQL = f"""
-WITH b AS ({BASKETS_SQL}),
-top AS (SELECT subcategory FROM b GROUP BY subcategory ORDER BY count(*) DESC, subcategory LIMIT 20),
-p AS (SELECT x.subcategory AS x, y.subcategory AS y, count(*) AS n
-      FROM b x JOIN b y ON x.order_id = y.order_id AND x.subcategory <> y.subcategory GROUP BY 1, 2)
-SELECT t1.subcategory AS x, t2.subcategory AS y, coalesce(p.n, 0) AS baskets
-FROM top t1 JOIN top t2 ON t1.subcategory <> t2.subcategory LEFT JOIN p ON p.x = t1.subcategory AND p.y = t2.subcategory
-"""
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_basket_family_matches_self_join(spark, request, which):
     data_dir = request.getfixturevalue(which)
     con = duck(data_dir)
-    assert_frames_match(basket.subcategory_baskets(spark, data_dir), con, BASKETS_SQL, key=["order_id", "subcategory"])
-    assert_frames_match(basket.subcategory_association_rules(spark, data_dir), con, RULES_SQL, key=["a", "b"], atol=1.1e-4)
-    assert_frames_match(basket.subcategory_cooccurrence(spark, data_dir), con, COOC_SQL, key=["x", "y"])
+    assert_frames_match(basket.subcategory_baskets(spark, data_dir), con, basket.SUBCATEGORY_BASKETS_SQL, key=["order_id", "subcategory"])
+    assert_frames_match(basket.subcategory_association_rules(spark, data_dir), con, basket.ASSOCIATION_RULES_SQL, key=["a", "b"], atol=1.1e-4)
+    assert_frames_match(basket.subcategory_cooccurrence(spark, data_dir), con, basket.COOCCURRENCE_SQL, key=["x", "y"])
     summary = basket.lift_summary(spark, data_dir).first()
-    lifts = [r[0] for r in con.execute(f"SELECT lift FROM ({RULES_SQL})").fetchall()]
+    lifts = [r[0] for r in con.execute(f"SELECT lift FROM ({basket.ASSOCIATION_RULES_SQL})").fetchall()]
     assert summary["above_1"] == sum(1 for x in lifts if x > 1)
     assert summary["at_most_1"] == sum(1 for x in lifts if x <= 1)
     assert summary["mean_lift"] == pytest.approx(np.mean(lifts), abs=1e-4)
