@@ -59,12 +59,16 @@ def run_export(spark: SparkSession, data_dir: str, out_dir: str, marts: dict | N
     """Write each non-empty mart as Parquet and headered CSV; list what was written."""
     written = []
     for name, fn in (marts or DEFAULT_MARTS).items():
-        df = fn(spark, data_dir)
-        if df.isEmpty():
-            continue
-        pq = sinks.write_parquet(df.coalesce(1), f"{out_dir}/parquet/{name}")
-        csv = sinks.write_csv(df.coalesce(1), f"{out_dir}/csv/{name}")
-        written.append((name, pq, csv))
+        # Marts are aggregated results (small); keep each one for its two writes.
+        df = fn(spark, data_dir).coalesce(1).persist()
+        try:
+            if df.isEmpty():
+                continue
+            pq = sinks.write_parquet(df, f"{out_dir}/parquet/{name}")
+            csv = sinks.write_csv(df, f"{out_dir}/csv/{name}")
+            written.append((name, pq, csv))
+        finally:
+            df.unpersist()
     parts = [spark.read.parquet(pq).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("mart"), "rows", F.lit(pq).alias("parquet_path"), F.lit(csv).alias("csv_path"))
         for name, pq, csv in written]
