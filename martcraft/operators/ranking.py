@@ -13,14 +13,19 @@ rank here is computed in parallel:
    turn the counts into offsets, and add them back with a broadcast join
    whose size is the number of partitions.
 
-The explicit partition count keeps adaptive execution from coalescing this
-exchange, so both uses of it see the same partitions.
+The counts and the rows must come from the same partitioning, but the range
+boundaries are sampled each time the exchange is planned.  The ranged rows
+are therefore checkpointed once (reliable checkpoint in the cluster's
+shared checkpoint folder), which also cuts the lineage: later stages and task
+retries read the same partitions instead of re-sampling.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from martcraft.session import shared_dir
+
 _POSITION_BITS = 33
 
 
@@ -29,9 +34,13 @@ def global_rank(df: DataFrame, order: list[str | Column], out_col: str = "rank",
     """Add a 1-based rank by ``order`` (which must be unique together)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
-              .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
+              .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -39,3 +48,27 @@ def global_rank(df: DataFrame, order: list[str | Column], out_col: str = "rank",
     return (ranged.join(F.broadcast(offsets), "_pid", "inner")
             .withColumn(out_col, F.col("_off") + local + 1)
             .drop("_pid", "_mid", "_off"))
+
+
+def group_median(df: DataFrame, keys: list[str], value: str, tiebreak: str, out_col: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values when even).
+
+    Rows are ranked globally by (keys, value, tiebreak) with :func:`global_rank`,
+    so a group larger than any task is still split across partitions; each
+    group's first rank and size (one row per group) locate its middle
+    positions, and only the one or two middle rows are averaged.  Null values
+    are ignored; null keys form their own group.
+    """
+    rows = df.select(*keys, value, tiebreak).filter(F.col(value).isNotNull())
+    ranked = global_rank(rows, [*keys, value, tiebreak], out_col="_rank")
+    spans = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    spans = spans.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                         (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).alias("_lo"),
+                         (F.col("_first") + F.floor(F.col("_n") / 2)).alias("_hi"))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = c if cond is None else cond & c
+    middle = ranked.join(spans, cond, "inner").filter(
+        (F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
+    return middle.groupBy(*keys).agg(F.avg(value).alias(out_col))

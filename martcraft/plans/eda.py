@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.functions.columns import pct, ratio, round_half_up
+from martcraft.operators.ranking import group_median
 from martcraft.operators.shares import top_k, with_share
 from martcraft.plans.cleaning import (CLEAN_ORDER_LINES_SQL, CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL,
                                       CLEAN_SHOPPERS_SQL)
@@ -55,13 +56,22 @@ FROM {_CO} o LEFT JOIN ({CLEAN_SHOPPERS_SQL}) u ON u.user_id = o.user_id GROUP B
 
 
 def level_order_spending_mart(clean_orders: DataFrame, clean_users: DataFrame) -> DataFrame:
-    j = clean_orders.select("user_id", "actual_amount").join(
+    """Per membership level (null for unknown users): orders and paid-amount mean, median, sum.
+
+    The median is exact and distributed (:func:`group_median`): a level holding
+    most of the order book is ranked across many tasks instead of one.
+    """
+    j = clean_orders.select("order_id", "user_id", "actual_amount").join(
         clean_users.select("user_id", "membership_level"), "user_id", "left")
     g = j.groupBy("membership_level").agg(
         F.count(F.lit(1)).alias("orders"), round_half_up(F.avg("actual_amount"), 2).alias("mean_paid"),
-        round_half_up(F.median("actual_amount").cast("decimal(30,10)"), 2).alias("median_paid"),
         round_half_up(F.sum("actual_amount"), 2).alias("total_paid"))
-    return with_share(g, "orders", "order_pct").orderBy(F.desc("orders"))
+    med = group_median(j, ["membership_level"], "actual_amount", "order_id", "_median")
+    g = g.join(med.withColumnRenamed("membership_level", "_lvl"),
+               g["membership_level"].eqNullSafe(F.col("_lvl")), "left").drop("_lvl")
+    g = g.withColumn("median_paid", round_half_up(F.col("_median").cast("decimal(30,10)"), 2)).drop("_median")
+    return with_share(g.select("membership_level", "orders", "mean_paid", "median_paid", "total_paid"),
+                      "orders", "order_pct").orderBy(F.desc("orders"))
 
 
 def level_order_spending(spark: SparkSession, data_dir: str) -> DataFrame:

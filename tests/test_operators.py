@@ -53,3 +53,17 @@ def test_exponential_levels(spark):
         want.append(level)
     assert [round(r["level"], 9) for r in got] == [round(w, 9) for w in want]
     assert [r["is_last"] for r in got] == [False, False, False, True]
+
+
+def test_group_median_exact_with_hot_and_null_groups(spark):
+    from martcraft.operators.ranking import group_median
+    rows = [(None if i % 7 == 0 else ("hot" if i % 3 else f"g{i % 4}"), float((i * 37) % 101) if i % 11 else None, i)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, v double, id long")
+    got = {r["k"]: r["median"] for r in group_median(df, ["k"], "v", "id").collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "v", "id"])
+    want = pdf.dropna(subset=["v"]).groupby("k", dropna=False)["v"].median()
+    assert len(got) == len(want)
+    for k, v in want.items():
+        key = None if (isinstance(k, float) and pd.isna(k)) else k
+        assert abs(got[key] - v) < 1e-12
