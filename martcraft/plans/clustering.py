@@ -2,13 +2,15 @@
 
 Standardisation uses population statistics computed as scalar subqueries.
 Training uses MLlib's distributed K-means with several seeded restarts and
-keeps the lowest within-cluster cost; a final Lloyd pass re-assigns users to
-the nearest cluster mean until assignments are stable, so every user is
-nearest to its own cluster's mean.
+keeps the lowest within-cluster cost; final Lloyd rounds move the centers to
+the means of their members until they stop moving, so every user is nearest
+to its own cluster's mean.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -27,12 +29,11 @@ CHURN_RISK_NAME = "churn_risk"
 
 def standardise(metrics: DataFrame) -> DataFrame:
     stats = metrics.agg(*[F.avg(m).alias(f"mean_{m}") for m in METRICS],
-                        *[F.stddev_pop(m).alias(f"sd_{m}") for m in METRICS])
+                        *[F.stddev_pop(m).alias(f"sd_{m}") for m in METRICS]).first()
     cols = {}
     for m in METRICS:
-        mean = stats.select(f"mean_{m}").scalar()
-        sd = stats.select(f"sd_{m}").scalar()
-        cols[f"z_{m}"] = F.when(sd > 0, (F.col(m).cast("double") - mean) / sd).otherwise(F.lit(0.0))
+        mean, sd = stats[f"mean_{m}"], stats[f"sd_{m}"]
+        cols[f"z_{m}"] = (((F.col(m).cast("double") - F.lit(mean)) / F.lit(sd)) if sd else F.lit(0.0))
     return metrics.withColumns(cols)
 
 
@@ -47,33 +48,40 @@ def _nearest(centers: list[list[float]]) -> F.Column:
     return best
 
 
+def _fit_restart(features: DataFrame, k: int, seed: int, max_iter: int):
+    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
+                  predictionCol="cluster").fit(features)
+
+
 def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42, max_iter: int = 100,
-                 refine_rounds: int = 50) -> DataFrame:
-    """Assign each row of ``z`` (columns z_recency, z_frequency, z_monetary) a cluster 0..k-1."""
-    features = VectorAssembler(inputCols=list(Z), outputCol="_features").transform(z).persist()
+                 refine_rounds: int = 50, tolerance: float = 1e-9) -> DataFrame:
+    """Assign each row of ``z`` (columns z_recency, z_frequency, z_monetary) a cluster 0..k-1.
+
+    The seeded restarts are independent Spark jobs over one cached feature
+    table, so they are submitted concurrently. The best model's centers are
+    then refined by Lloyd rounds, each one aggregation of k rows over the
+    cached table, until no center moves by more than ``tolerance``.
+    """
+    base = z.persist()
+    features = VectorAssembler(inputCols=list(Z), outputCol="_features").transform(base.select(*Z)).persist()
     try:
-        best = None
-        for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                           predictionCol="cluster").fit(features)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        assigned = best[1].transform(features).drop("_features")
-        # Lloyd refinement: centers are the means of the current assignment (k rows).
+        with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
+            models = list(pool.map(lambda r: _fit_restart(features, k, seed + r, max_iter), range(restarts)))
+        best = min(models, key=lambda m: m.summary.trainingCost)
+        centers = [[float(v) for v in c] for c in best.clusterCenters()]
         for _ in range(refine_rounds):
-            means = assigned.groupBy("cluster").agg(*[F.avg(zc).alias(zc) for zc in Z]).collect()
-            centers = [[row[zc] for zc in Z] for row in sorted(means, key=lambda r: r["cluster"])]
-            ids = [row["cluster"] for row in sorted(means, key=lambda r: r["cluster"])]
-            relabel = _nearest(centers)
-            mapped = F.element_at(F.array(*[F.lit(i) for i in ids]), relabel + 1)
-            moved = assigned.filter(mapped != F.col("cluster")).limit(1).count()
-            if moved == 0:
+            rows = (base.groupBy(_nearest(centers).alias("_c"))
+                    .agg(*[F.avg(zc).alias(zc) for zc in Z]).orderBy("_c").collect())
+            moved = [[row[zc] for zc in Z] for row in rows]
+            stable = len(moved) == len(centers) and all(
+                abs(a - b) <= tolerance for old, new in zip(centers, moved) for a, b in zip(old, new))
+            centers = moved
+            if stable:
                 break
-            assigned = assigned.withColumn("cluster", mapped)
-        return assigned.withColumn("cluster", F.col("cluster").cast("int"))
+        return z.withColumn("cluster", _nearest(centers).cast("int"))
     finally:
         features.unpersist()
+        base.unpersist()
 
 
 def customer_clusters_mart(clean_orders: DataFrame, restarts: int = 10) -> DataFrame:
