@@ -90,18 +90,24 @@ DUPLICATE_PROFILE_SQL = "\nUNION ALL ".join(
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw table: rows, repeated whole rows (nulls equal) and repeated first-column keys."""
+    """Per raw table: rows, repeated whole rows (nulls equal) and repeated first-column keys.
+
+    Each table is grouped once on all its columns (combined map-side, so a hot
+    key or row never lands whole in one task); rows, distinct rows and distinct
+    keys are then counted from the grouped rows, all in one job.
+    """
     t = ShopTables(spark, data_dir)
     parts = []
     for table in PROFILED_TABLES:
         raw = t.raw(table)
         key = raw.columns[0]
-        distinct_rows = raw.distinct().agg(F.count(F.lit(1))).scalar()
-        parts.append(raw.agg(F.count(F.lit(1)).alias("row_count"),
-                             F.count_distinct(key).alias("_keys")).select(
-            F.lit(table).alias("table_name"), "row_count",
-            (F.col("row_count") - distinct_rows).alias("repeated_rows"),
-            (F.col("row_count") - F.col("_keys")).alias("repeated_keys")))
+        grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        counts = grouped.agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+                             F.count_distinct(key).alias("_keys"))
+        parts.append(counts.select(
+            F.lit(table).alias("table_name"), F.coalesce(F.col("_rows"), F.lit(0)).alias("row_count"),
+            (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_distinct")).alias("repeated_rows"),
+            (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_keys")).alias("repeated_keys")))
     return _union(parts)
 
 
