@@ -66,6 +66,36 @@ def run_upsert_users(base: DataFrame, batch: DataFrame, root: str, version: str)
         "inserted", (F.col("batch_keys") - F.col("inserted")).alias("updated"))
 
 
+# products: append new listings ----------------------------------------------------------
+
+# Catalogue defaults for columns an incoming listing leaves empty: (value, type).
+PRODUCT_DEFAULTS = {
+    "stock_quantity": (0, "int"), "sales_count": (0, "int"), "rating_avg": (0, "decimal(3,1)"),
+    "status": ("on_sale", "string"),
+}
+
+
+def append_products(base: DataFrame, batch: DataFrame) -> DataFrame:
+    """Append a batch of new listings to the products table.
+
+    Batch rows get catalogue defaults for missing stock, sales, rating and
+    status; a product_id already in the table is never replaced (listing is an
+    insert, not an update), and a product_id repeated in the batch is listed
+    once.  ``appended`` marks the new rows; appending the same batch again
+    adds nothing.
+    """
+    fresh = (batch.dropDuplicates(["product_id"])
+             .withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(t)) for c, (v, t) in PRODUCT_DEFAULTS.items()})
+             .join(base.select("product_id"), "product_id", "left_anti"))
+    return base.withColumn("appended", F.lit(False)).unionByName(fresh.withColumn("appended", F.lit(True)))
+
+
+def run_append_products(base: DataFrame, batch: DataFrame, root: str, version: str) -> DataFrame:
+    products = append_products(base, batch)
+    sinks.publish_version({"products": products.drop("appended")}, root, version)
+    return products.agg(F.count_if("appended").alias("appended"), F.count_if(~F.col("appended")).alias("kept"))
+
+
 # users: roll new orders into the stored totals -------------------------------------------
 
 def apply_orders(users: DataFrame, batch_orders: DataFrame) -> DataFrame:

@@ -131,3 +131,31 @@ def test_other_write_jobs(spark, tmp_path, sf0001):
     m.run_purge_silent(t.users, t.raw("reviews"), str(tmp_path / "s"), "v1")
     assert sinks.read_version(spark, str(tmp_path / "s"), "users").count() == \
         m.purge_silent_users(spark, sf0001).first()["users_after"]
+
+
+PRODUCTS_SCHEMA = ("product_id long, product_name string, category string, subcategory string, brand string, "
+                   "price decimal(10,2), cost_price decimal(10,2), stock_quantity int, sales_count int, "
+                   "rating_avg decimal(3,1), listing_date date, status string")
+
+
+def test_append_products_keeps_listed_ids_and_fills_defaults(spark):
+    # Made-up catalogue rows for the test.
+    base = spark.createDataFrame([
+        (1, "kettle", "home", "kitchen", "acme", D("20.00"), D("12.00"), 5, 40, D("4.2"), dt.date(2024, 1, 1), "on_sale"),
+        (2, "lamp", "home", "lighting", None, D("35.00"), None, None, 3, None, None, "delisted"),
+    ], PRODUCTS_SCHEMA)
+    batch = spark.createDataFrame([
+        (2, "lamp v2", "home", "lighting", "acme", D("30.00"), D("20.00"), 9, 0, D("0.0"), dt.date(2026, 5, 1), "on_sale"),
+        (3, "mug", "home", "kitchen", "acme", D("8.00"), D("3.00"), None, None, None, dt.date(2026, 5, 2), None),
+        (3, "mug", "home", "kitchen", "acme", D("8.00"), D("3.00"), None, None, None, dt.date(2026, 5, 2), None),
+        (4, "fan", None, None, None, D("50.00"), None, 7, None, D("3.5"), None, "out_of_stock"),
+    ], PRODUCTS_SCHEMA)
+    out = {r["product_id"]: r for r in m.append_products(base, batch).collect()}
+    assert sorted(out) == [1, 2, 3, 4]
+    assert out[2]["product_name"] == "lamp" and not out[2]["appended"]
+    assert out[2]["stock_quantity"] is None
+    assert out[3]["appended"] and out[3]["stock_quantity"] == 0 and out[3]["sales_count"] == 0
+    assert out[3]["rating_avg"] == D("0.0") and out[3]["status"] == "on_sale"
+    assert out[4]["status"] == "out_of_stock" and out[4]["rating_avg"] == D("3.5")
+    again = m.append_products(m.append_products(base, batch).drop("appended"), batch)
+    assert again.count() == 4 and again.filter("appended").count() == 0
