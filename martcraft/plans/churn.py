@@ -92,3 +92,36 @@ SELECT c.user_id, days_since_last, days_since_last > 90 AS at_risk, days_since_l
        n AS total_orders, s::DOUBLE AS total_spent, cu.membership_level, cu.province
 FROM c LEFT JOIN cu USING (user_id)
 """).replace("{clean_orders}", CLEAN_ORDERS_SQL).replace("{clean_users}", CLEAN_SHOPPERS_SQL)
+
+_CHURN = "WITH cs AS (" + CHURN_STATUS_SQL + ")"
+
+CHURN_SUMMARY_SQL = _CHURN + f""", co AS ({CLEAN_ORDERS_SQL}),
+sh AS (SELECT DISTINCT user_id FROM shoppers)
+SELECT status, count(*) AS users, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct FROM cs GROUP BY status
+UNION ALL
+SELECT 'never_ordered', count(*), round(100.0 * count(*) / (SELECT count(*) FROM sh), 2)
+FROM sh WHERE NOT EXISTS (SELECT 1 FROM co WHERE co.user_id = sh.user_id)
+"""
+
+CHURN_BY_LEVEL_SQL = _CHURN + """
+SELECT membership_level, count(*) AS users, count_if(at_risk) AS at_risk, count_if(churned) AS churned,
+       round(100.0 * count_if(at_risk) / count(*), 2) AS at_risk_pct,
+       round(100.0 * count_if(churned) / count(*), 2) AS churned_pct,
+       round(avg(days_since_last), 1) AS mean_days, median(days_since_last) AS median_days,
+       round(avg(total_spent), 2) AS mean_spent
+FROM cs GROUP BY membership_level
+"""
+
+AT_RISK_PROFILE_SQL = _CHURN + """
+SELECT 'at_risk' AS "group", count(*) AS users, round(avg(total_spent), 2) AS mean_spent,
+       round(avg(total_orders), 2) AS mean_orders, round(avg(days_since_last), 1) AS mean_days
+FROM cs WHERE at_risk
+UNION ALL
+SELECT 'all', count(*), round(avg(total_spent), 2), round(avg(total_orders), 2), round(avg(days_since_last), 1) FROM cs
+"""
+
+RISK_BY_PROVINCE_SQL = _CHURN + """
+SELECT province, count_if(at_risk) AS at_risk, count(*) AS users,
+       round(100.0 * count_if(at_risk) / count(*), 2) AS at_risk_pct
+FROM cs WHERE province IS NOT NULL GROUP BY province ORDER BY at_risk DESC, province LIMIT 10
+"""

@@ -74,6 +74,22 @@ def test_churn_status_matches_sql(spark, request, which):
     assert_frames_match(churn.churn_status(spark, data_dir), duck(data_dir), churn.CHURN_STATUS_SQL, key=["user_id"])
 
 
+SUMMARY_CASES = [
+    (churn.churn_summary, churn.CHURN_SUMMARY_SQL, ["status"]),
+    (churn.churn_by_level, churn.CHURN_BY_LEVEL_SQL, ["membership_level"]),
+    (churn.at_risk_profile, churn.AT_RISK_PROFILE_SQL, ["group"]),
+    (churn.risk_by_province, churn.RISK_BY_PROVINCE_SQL, ["province"]),
+    (rfm.rfm_rules_summary, rfm.RFM_RULES_SUMMARY_SQL, ["rfm_segment"]),
+]
+
+
+@pytest.mark.parametrize("fn,sql,key", SUMMARY_CASES, ids=[c[0].__name__ for c in SUMMARY_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_churn_and_rule_summaries_match_sql(spark, request, which, fn, sql, key):
+    data_dir = request.getfixturevalue(which)
+    assert_frames_match(fn(spark, data_dir), duck(data_dir), sql, key=key, atol=0.011)
+
+
 def test_churn_summaries(spark, sf001):
     cs = churn.churn_status(spark, sf001).toPandas()
     summary = {r["status"]: r for r in churn.churn_summary(spark, sf001).collect()}
