@@ -71,6 +71,36 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShopTables(spark, data_dir).reviews
 
 
+# DuckDB statements of the typed tables, used to check the loaders.
+_TEXT_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+              "THEN try_strptime({c}, '%Y-%m-%d')::DATE END AS {c}")
+
+LOAD_SHOPPERS_SQL = f"""
+SELECT DISTINCT user_id, username, real_name, email, phone, gender, age, province, city,
+       {_TEXT_DATE.format(c="registration_date")}, membership_level, total_orders, total_spent, avg_order_value,
+       {_TEXT_DATE.format(c="first_order_date")}, {_TEXT_DATE.format(c="last_order_date")},
+       total_reviews, avg_rating_given, account_age_days
+FROM shoppers
+"""
+
+LOAD_PRODUCTS_SQL = "SELECT * FROM products"
+
+LOAD_SHOP_ORDERS_SQL = """
+SELECT order_id, user_id, order_date, total_amount, discount_amount, actual_amount, payment_method,
+       shipping_method, shipping_cost, order_status, shipping_province, shipping_city
+FROM shop_orders
+"""
+
+LOAD_ORDER_LINES_SQL = "SELECT DISTINCT item_id, order_id, product_id, quantity, unit_price, discount FROM order_lines"
+
+LOAD_REVIEWS_SQL = f"""
+SELECT review_id, user_id, product_id, order_id, rating::INT AS rating, review_text,
+       {_TEXT_DATE.format(c="review_date")},
+       coalesce(is_verified_purchase IN ('True', 'TRUE', 'true', '1'), false) AS is_verified_purchase
+FROM reviews
+"""
+
+
 # Write jobs ------------------------------------------------------------------
 
 def _rows_report(spark: SparkSession, table: str, raw: DataFrame, written_path: str) -> DataFrame:

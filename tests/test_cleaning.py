@@ -1,6 +1,7 @@
 import pytest
 
 from martcraft.plans import cleaning
+from martcraft.sources import loaders
 from tests.compare import assert_frames_match, duck
 
 CASES = [
@@ -44,3 +45,21 @@ def test_cleaning_run_writes_and_reports(spark, sf0001, tmp_path):
     orders_csv = spark.read.option("header", True).csv(str(tmp_path / "20260101_000000" / "csv" / "orders"))
     assert orders_csv.count() == rows["orders"]["rows_after"]
     assert "order_month" in orders_csv.columns
+
+
+LOAD_CASES = [
+    (loaders.load_shoppers, loaders.LOAD_SHOPPERS_SQL, ["user_id"]),
+    (loaders.load_products, loaders.LOAD_PRODUCTS_SQL, ["product_id"]),
+    (loaders.load_shop_orders, loaders.LOAD_SHOP_ORDERS_SQL, ["order_id"]),
+    (loaders.load_order_lines, loaders.LOAD_ORDER_LINES_SQL, ["item_id"]),
+    (loaders.load_reviews, loaders.LOAD_REVIEWS_SQL, ["review_id"]),
+]
+
+
+@pytest.mark.parametrize("fn,sql,key", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_typed_tables_match_sql(spark, request, which, fn, sql, key):
+    data_dir = request.getfixturevalue(which)
+    df = fn(spark, data_dir)
+    assert_frames_match(df, duck(data_dir), sql, key=key)
+    assert df.select(key).distinct().count() == df.count()
