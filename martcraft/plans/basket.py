@@ -143,3 +143,10 @@ p AS (SELECT x.subcategory AS x, y.subcategory AS y, count(*) AS n
 SELECT t1.subcategory AS x, t2.subcategory AS y, coalesce(p.n, 0) AS baskets
 FROM top t1 JOIN top t2 ON t1.subcategory <> t2.subcategory LEFT JOIN p ON p.x = t1.subcategory AND p.y = t2.subcategory
 """
+
+LIFT_SUMMARY_SQL = f"""
+WITH r AS ({ASSOCIATION_RULES_SQL})
+SELECT count_if(lift > 5) AS above_5, count_if(lift > 3) AS above_3, count_if(lift > 1) AS above_1,
+       count_if(lift <= 1) AS at_most_1, avg(lift) AS mean_lift
+FROM r
+"""

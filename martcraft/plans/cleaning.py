@@ -354,3 +354,11 @@ SELECT p.*, CASE WHEN price < cost_price THEN 1 ELSE 0 END AS price_below_cost_f
          AS turnover_ratio
 FROM p, q
 """
+
+ORDER_FACT_VIEW_SQL = f"""
+WITH l AS ({CLEAN_ORDER_LINES_SQL}), o AS ({CLEAN_ORDERS_SQL}), p AS ({CLEAN_PRODUCTS_SQL})
+SELECT l.item_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.discount, l.line_total,
+       o.user_id, o.order_date, o.order_month, o.order_status, o.payment_method, o.shipping_province,
+       p.category, p.subcategory, p.brand, p.price
+FROM l LEFT JOIN o ON o.order_id = l.order_id LEFT JOIN p ON p.product_id = l.product_id
+"""

@@ -65,3 +65,9 @@ SELECT strftime(g.cohort, '%Y-%m') AS cohort, strftime(g.m, '%Y-%m') AS order_mo
        round(100 * coalesce(active, 0) / size, 2) AS retention_pct
 FROM g LEFT JOIN act ON act.cohort = g.cohort AND act.m = g.m
 """.replace("{clean_orders}", CLEAN_ORDERS_SQL)
+
+RETENTION_BY_PERIOD_SQL = f"""
+WITH c AS ({COHORT_RETENTION_SQL})
+SELECT age_months, round(avg(retention_pct), 2) AS mean_retention_pct, count(*) AS cohorts
+FROM c GROUP BY age_months
+"""

@@ -1,5 +1,6 @@
 import pytest
 
+from martcraft.plans import basket, cleaning, cohort
 from martcraft.plans import eda as e
 from tests.compare import assert_frames_match, duck
 
@@ -28,3 +29,19 @@ CASES = [
 def test_matches_sql(spark, request, which, fn, sql, key):
     data_dir = request.getfixturevalue(which)
     assert_frames_match(fn(spark, data_dir), duck(data_dir), sql, key=key)
+
+
+DERIVED_CASES = [
+    (cleaning.order_fact_view, cleaning.ORDER_FACT_VIEW_SQL, ["item_id"], 1e-9),
+    # DuckDB rounds each lift as a double, the job rounds the exact decimal half up:
+    # a lift may differ in its last (fourth) decimal.
+    (basket.lift_summary, basket.LIFT_SUMMARY_SQL, None, 1e-4),
+    (cohort.retention_by_period, cohort.RETENTION_BY_PERIOD_SQL, ["age_months"], 0.011),
+]
+
+
+@pytest.mark.parametrize("fn,sql,key,atol", DERIVED_CASES, ids=[c[0].__name__ for c in DERIVED_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_fact_view_and_derived_summaries_match_sql(spark, request, which, fn, sql, key, atol):
+    data_dir = request.getfixturevalue(which)
+    assert_frames_match(fn(spark, data_dir), duck(data_dir), sql, key=key, atol=atol)
