@@ -80,12 +80,15 @@ SUMMARY_CASES = [
     (churn.at_risk_profile, churn.AT_RISK_PROFILE_SQL, ["group"]),
     (churn.risk_by_province, churn.RISK_BY_PROVINCE_SQL, ["province"]),
     (rfm.rfm_rules_summary, rfm.RFM_RULES_SUMMARY_SQL, ["rfm_segment"]),
+    (rfm.rfm_quartile_segments, rfm.RFM_QUARTILE_SEGMENTS_SQL, ["user_id"]),
+    (rfm.segment_profile, rfm.SEGMENT_PROFILE_SQL, ["segment"]),
+    (rfm.segment_by_level, rfm.SEGMENT_BY_LEVEL_SQL, ["segment", "membership_level"]),
 ]
 
 
 @pytest.mark.parametrize("fn,sql,key", SUMMARY_CASES, ids=[c[0].__name__ for c in SUMMARY_CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_churn_and_rule_summaries_match_sql(spark, request, which, fn, sql, key):
+def test_churn_and_rfm_summaries_match_sql(spark, request, which, fn, sql, key):
     data_dir = request.getfixturevalue(which)
     assert_frames_match(fn(spark, data_dir), duck(data_dir), sql, key=key, atol=0.011)
 
