@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.operators.series import exponential_levels, trailing_mean, trailing_weighted_mean
-from martcraft.plans.eda import monthly_order_series
+from martcraft.plans.eda import _CO, monthly_order_series
 from martcraft.sources.tables import ShopTables
 
 
@@ -89,3 +89,16 @@ def forecast_backtest_mart(series: DataFrame, holdout: int = 3, min_months: int
                     F.when(ok, F.col("_mape_sma") * 100).alias("sma3_mape"))
 
 
+
+MOVING_AVERAGES_SQL = f"""
+WITH m AS (SELECT order_month, sum(actual_amount)::DOUBLE AS revenue, count(*) AS orders
+           FROM {_CO} WHERE order_date IS NOT NULL GROUP BY order_month),
+w AS (SELECT *, row_number() OVER (ORDER BY order_month) AS i, lag(revenue, 1) OVER (ORDER BY order_month) AS p1,
+             lag(revenue, 2) OVER (ORDER BY order_month) AS p2 FROM m)
+SELECT order_month, revenue, orders,
+       avg(revenue) OVER (ORDER BY order_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS sma3,
+       avg(revenue) OVER (ORDER BY order_month ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS sma6,
+       CASE WHEN i = 1 THEN revenue WHEN i = 2 THEN (p1 + 2 * revenue) / 3
+            ELSE (p2 + 2 * p1 + 3 * revenue) / 6 END AS wma3
+FROM w
+"""

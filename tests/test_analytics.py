@@ -83,6 +83,7 @@ SUMMARY_CASES = [
     (rfm.rfm_quartile_segments, rfm.RFM_QUARTILE_SEGMENTS_SQL, ["user_id"]),
     (rfm.segment_profile, rfm.SEGMENT_PROFILE_SQL, ["segment"]),
     (rfm.segment_by_level, rfm.SEGMENT_BY_LEVEL_SQL, ["segment", "membership_level"]),
+    (forecast.moving_averages, forecast.MOVING_AVERAGES_SQL, ["order_month"]),
 ]
 
 
