@@ -102,3 +102,19 @@ SELECT order_month, revenue, orders,
             ELSE (p2 + 2 * p1 + 3 * revenue) / 6 END AS wma3
 FROM w
 """
+
+TREND_FORECAST_SQL = f"""
+WITH m AS (SELECT order_month, sum(actual_amount)::DOUBLE AS revenue
+           FROM {_CO} WHERE order_date IS NOT NULL GROUP BY order_month),
+b AS (SELECT *, row_number() OVER (ORDER BY order_month DESC) AS back, count(*) OVER () AS n FROM m),
+g AS (SELECT max(n) AS n, avg(revenue) FILTER (WHERE back <= 3) AS recent,
+             avg(revenue) FILTER (WHERE back BETWEEN 4 AND 6) AS earlier,
+             max(revenue) FILTER (WHERE back = 1) AS latest, max(order_month) FILTER (WHERE back = 1) AS latest_month
+      FROM b),
+h AS (SELECT *, CASE WHEN n >= 6 AND earlier > 0 THEN recent / earlier - 1 ELSE 0.0 END AS growth FROM g)
+SELECT s.step::INT AS step,
+       strftime(strptime(latest_month || '-01', '%Y-%m-%d') + to_months(s.step::INT), '%Y-%m') AS month,
+       latest * pow(1 + growth, s.step) AS forecast, growth
+FROM h CROSS JOIN range(1, 4) AS s(step)
+WHERE latest_month IS NOT NULL
+"""
