@@ -118,3 +118,18 @@ SELECT s.step::INT AS step,
 FROM h CROSS JOIN range(1, 4) AS s(step)
 WHERE latest_month IS NOT NULL
 """
+
+FORECAST_BACKTEST_SQL = f"""
+WITH m AS (SELECT order_month, sum(actual_amount)::DOUBLE AS revenue
+           FROM {_CO} WHERE order_date IS NOT NULL GROUP BY order_month),
+b AS (SELECT *, row_number() OVER (ORDER BY order_month DESC) AS back, count(*) OVER () AS n FROM m),
+p AS (SELECT max(revenue) FILTER (WHERE back = 4) AS naive, avg(revenue) FILTER (WHERE back BETWEEN 4 AND 6) AS sma3,
+             max(n) AS n FROM b),
+t AS (SELECT b.revenue, p.naive, p.sma3, p.n FROM b CROSS JOIN p WHERE b.back <= 3)
+SELECT CASE WHEN coalesce(max(n), 0) >= 12 THEN avg(abs(revenue - naive)) END AS naive_mae,
+       CASE WHEN coalesce(max(n), 0) >= 12
+            THEN 100 * avg(CASE WHEN revenue <> 0 THEN abs(revenue - naive) / revenue END) END AS naive_mape,
+       CASE WHEN coalesce(max(n), 0) >= 12
+            THEN 100 * avg(CASE WHEN revenue <> 0 THEN abs(revenue - sma3) / revenue END) END AS sma3_mape
+FROM t
+"""

@@ -85,6 +85,7 @@ SUMMARY_CASES = [
     (rfm.segment_by_level, rfm.SEGMENT_BY_LEVEL_SQL, ["segment", "membership_level"]),
     (forecast.moving_averages, forecast.MOVING_AVERAGES_SQL, ["order_month"]),
     (forecast.trend_forecast, forecast.TREND_FORECAST_SQL, ["step"]),
+    (forecast.forecast_backtest, forecast.FORECAST_BACKTEST_SQL, None),
 ]
 
 
