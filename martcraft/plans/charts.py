@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.operators.shares import top_k
+from martcraft.plans.cleaning import CLEAN_SHOPPERS_SQL
 from martcraft.sources.tables import ShopTables
 
 
@@ -92,3 +93,14 @@ def price_rating_sample_mart(clean_products: DataFrame, n: int = 2000, seed: int
 
 def price_rating_sample_fit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return price_rating_sample_mart(ShopTables(spark, data_dir).clean_products, seed=seed)
+
+AGE_HISTOGRAM_SQL = """
+WITH a AS (SELECT age::DOUBLE AS age FROM ({clean_users}) WHERE age IS NOT NULL),
+s AS (SELECT min(age) AS lo, count(*) AS n,
+             CASE WHEN max(age) > min(age) THEN (max(age) - min(age)) / 35 ELSE 1.0 END AS width FROM a),
+c AS (SELECT least(floor((a.age - s.lo) / s.width)::INT, 34) AS bin, count(*) AS users FROM a CROSS JOIN s GROUP BY 1),
+g AS (SELECT unnest(range(0, 35))::INT AS bin, lo, width, n FROM s WHERE n > 0)
+SELECT g.bin, lo + g.bin * width AS lower, lo + (g.bin + 1) * width AS upper, coalesce(c.users, 0) AS users,
+       coalesce(c.users, 0) / (n * width) AS density
+FROM g LEFT JOIN c ON c.bin = g.bin
+""".replace("{clean_users}", CLEAN_SHOPPERS_SQL)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from martcraft.plans import charts, cleaning
+from tests.compare import assert_frames_match, duck
 
 
 def _ages(spark, data_dir):
@@ -48,3 +49,10 @@ def test_price_rating_sample_is_reproducible_and_fitted(spark, sf001):
     assert np.allclose(a["fitted"], icpt + slope * a["price"])
     other = charts.price_rating_sample_fit(spark, sf001, seed=7).toPandas()
     assert len(other) == len(a)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_age_histogram_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_frames_match(charts.age_histogram(spark, data_dir), duck(data_dir), charts.AGE_HISTOGRAM_SQL,
+                        key=["bin"], atol=1e-9)
