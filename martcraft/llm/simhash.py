@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from martcraft.llm.components import connected_components
 from martcraft.llm.tables import read_table, staged
@@ -78,23 +78,23 @@ def similar_fingerprints(nodes: DataFrame) -> DataFrame:
     a value, so linking each to the smallest under that value loses no
     connection and needs no pairs.
     """
-    index = nodes.select("node", "bits", F.inline(_halves(F.col("bits"))))
-    sizes = index.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = staged(index.join(staged(sizes, "shared-buckets"), "bucket"), "shared-fingerprints")
+    index = nodes.select("bits", F.inline(_halves(F.col("bits"))))
+    size = F.count(F.lit(1)).over(Window.partitionBy("bucket"))
+    shared = staged(index.withColumn("size", size).filter("size > 1"), "shared-fingerprints")
     small = shared.filter(F.col("size") <= BUCKET_LIMIT)
-    left, right = (small.select("bucket", F.col("node").alias(f"node_{side}"), F.col("bits").alias(f"bits_{side}"),
-                                *(["wildcard"] if side == "a" else [])) for side in "ab")
+    left = small.select("bucket", "wildcard", F.col("bits").alias("bits_a"))
     differing = F.col("bits_a").bitwiseXOR(F.col("bits_b"))
     at_wildcard = F.coalesce(F.getbit(differing, F.col("wildcard")) == 1, F.lit(True))
-    pairs = (left.join(right, "bucket").filter(F.col("node_a") > F.col("node_b"))
-             .filter(at_wildcard & (F.bit_count(differing) <= MAX_DISTANCE)).select("node_a", "node_b"))
+    pairs = (left.join(small.select("bucket", F.col("bits").alias("bits_b")), "bucket").filter("bits_a > bits_b")
+             .filter(at_wildcard & (F.bit_count(differing) <= MAX_DISTANCE)).select("bits_a", "bits_b"))
     around = F.transform(F.sequence(F.lit(-1), F.lit(63)), lambda at: F.when(at < 0, F.col("bits")).otherwise(
         F.col("bits").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))))
-    listed = (shared.filter(F.col("size") > BUCKET_LIMIT).select("node", "bits").distinct()
-              .select("node", F.explode(around).alias("value")))
-    lowest = listed.groupBy("value").agg(F.min("node").alias("node_b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    linked = listed.join(lowest, "value").select(F.col("node").alias("node_a"), "node_b")
-    return pairs.union(linked)
+    listed = (shared.filter(F.col("size") > BUCKET_LIMIT).select("bits").distinct()
+              .select(F.col("bits").alias("bits_a"), F.explode(around).alias("value")))
+    lowest = listed.groupBy("value").agg(F.min("bits_a").alias("bits_b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    links = staged(pairs.union(listed.join(lowest, "value").select("bits_a", "bits_b")).distinct(), "fingerprint-links")
+    named = [nodes.select(F.col("bits").alias(f"bits_{side}"), F.col("node").alias(f"node_{side}")) for side in "ab"]
+    return named[1].join(named[0].join(links, "bits_a"), "bits_b").select("node_a", "node_b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
