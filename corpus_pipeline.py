@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from martcraft.llm import decontaminate, language_id, line_dedup, packing, simhash
 from martcraft.llm.tables import read_table, staged
 
-#: Share of the probability that the likeliest language must hold.
-MIN_LANGUAGE_SCORE = 0.4
-
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``kept``."""
@@ -25,7 +22,7 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without words in any language."""
     found = language_id.predicted_languages(docs, language_id.vocabulary_file())
-    return _only(docs, found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
+    return _only(docs, found.filter(F.col("lang_pred") != language_id.UNDETERMINED))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
