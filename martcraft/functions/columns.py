@@ -45,46 +45,37 @@ def exact_true_flag(c: str | Column) -> Column:
     return F.coalesce(col(c).isin("True", "TRUE", "true", "1"), F.lit(False))
 
 
-def to_double(c: str | Column) -> Column:
-    return col(c).cast("double")
-
-
 def round_half_up(c: str | Column, scale: int) -> Column:
     """Round half up (decimal semantics) and return a double."""
     return F.round(col(c), scale).cast("double")
 
 
-def dec(c: str | Column, precision: int = 38, scale: int = 10) -> Column:
-    return col(c).cast(f"decimal({precision},{scale})")
-
-
 def ratio(num: str | Column, den: str | Column, scale: int, factor: int = 1) -> Column:
-    """round(factor * num / den, scale) computed in decimal, half up; null when den is 0 or null."""
-    n = dec(num, 38, 8) * F.lit(factor)
-    d = dec(den, 38, 8)
+    """round(factor * num / den, scale), half up and rounded once; null when den is 0 or null.
+
+    The operand types leave the quotient 16 decimals, so the rounding sees the
+    exact value for every denominator below 10 ** (15 - scale).
+    """
+    n = (col(num) * F.lit(factor)).cast("decimal(22,4)")
+    d = col(den).cast("decimal(22,4)")
     return F.round(F.try_divide(n, F.nullif(d, F.lit(0))), scale).cast("double")
 
 
+def mean(c: str | Column, scale: int) -> Column:
+    """Aggregate: the mean of the non-null values, rounded half up once from their exact sum and count."""
+    return ratio(F.sum(c), F.count(c), scale)
+
+
 def pct(num: str | Column, den: str | Column, scale: int = 2) -> Column:
     """Percentage 100*num/den rounded half up; null when den is 0 or null."""
     return ratio(num, den, scale, factor=100)
 
 
-def safe_div(num: str | Column, den: str | Column) -> Column:
-    """num / den, null when den is 0 or null (never raises under ANSI mode)."""
-    return F.try_divide(col(num), F.nullif(col(den), F.lit(0)))
-
-
 def whole_days(start: str | Column, end: str | Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (timestamp_ntz; time-zone free)."""
     return F.extract(F.lit("DAY"), col(end) - col(start))
 
 
-def calendar_days(start: str | Column, end: str | Column) -> Column:
-    """Calendar days between the dates of ``start`` and ``end``."""
-    return F.datediff(F.to_date(col(end)), F.to_date(col(start)))
-
-
 def month_str(c: str | Column) -> Column:
     """Month label 'yyyy-MM'."""
     return F.date_format(col(c), "yyyy-MM")
@@ -101,17 +92,3 @@ def ts_lit(d: dt.date | dt.datetime | str) -> Column:
     if not isinstance(d, dt.datetime):
         d = dt.datetime(d.year, d.month, d.day)
     return F.lit(d.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def in_values(c: str | Column, values) -> Column:
-    return col(c).isin(*values)
-
-
-def case_bands(value: Column, bands, default=None) -> Column:
-    """First matching band wins: ``bands`` is a list of (predicate, label)."""
-    out = None
-    for pred, label in bands:
-        out = F.when(pred, F.lit(label)) if out is None else out.when(pred, F.lit(label))
-    if default is not None:
-        out = out.otherwise(F.lit(default))
-    return out

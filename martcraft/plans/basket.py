@@ -12,20 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from martcraft.functions.columns import ratio
 from martcraft.operators.shares import top_k
 from martcraft.plans.cleaning import CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL
 from martcraft.sources.tables import ShopTables
 
 
-def basket_sets(order_facts: DataFrame) -> DataFrame:
+def basket_sets(line_facts: DataFrame) -> DataFrame:
     """Per order with at least two distinct subcategories: the sorted subcategory set."""
-    return (order_facts.filter(F.col("subcategory").isNotNull())
+    return (line_facts.filter(F.col("subcategory").isNotNull())
             .groupBy("order_id").agg(F.array_sort(F.collect_set("subcategory")).alias("items"))
             .filter(F.size("items") >= 2))
 
 
 def subcategory_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = basket_sets(ShopTables(spark, data_dir).order_facts)
+    sets = basket_sets(ShopTables(spark, data_dir).line_facts)
     return sets.select("order_id", F.explode("items").alias("subcategory"),
                        F.size("items").alias("basket_size"))
 
@@ -55,28 +56,29 @@ def item_counts(patterns: DataFrame) -> DataFrame:
             .groupBy("item").agg(F.sum("w").alias("baskets")))
 
 
-def association_rules_mart(order_facts: DataFrame, k: int = 200) -> DataFrame:
-    patterns = basket_patterns(basket_sets(order_facts))
+def association_rules_mart(line_facts: DataFrame, k: int = 200) -> DataFrame:
+    patterns = basket_patterns(basket_sets(line_facts))
     n = patterns.agg(F.sum("w")).scalar()
     items = item_counts(patterns)
     pairs = (pair_counts(patterns)
              .join(items.select(F.col("item").alias("a"), F.col("baskets").alias("count_a")), "a")
              .join(items.select(F.col("item").alias("b"), F.col("baskets").alias("count_b")), "b"))
     top = top_k(pairs, k, F.desc("pair_count"), "a", "b")
-    pc = F.col("pair_count").cast("decimal(38,0)")
+    whole = lambda c: F.col(c).cast("decimal(38,0)")
+    chance = whole("count_a") * F.col("count_b")
+    top = top.withColumns({"_chance": chance.cast("decimal(38,0)"), "_together": (whole("pair_count") * n).cast("decimal(38,0)")})
     return top.select(
         "a", "b", "pair_count",
-        F.round(pc / n, 6).cast("double").alias("support"),
-        F.round(pc / F.col("count_a"), 4).cast("double").alias("confidence_ab"),
-        F.round(pc / F.col("count_b"), 4).cast("double").alias("confidence_ba"),
-        F.round(pc * n / (F.col("count_a").cast("decimal(38,0)") * F.col("count_b")), 4).cast("double")
-        .alias("lift"),
+        ratio("pair_count", n, 6).alias("support"),
+        ratio("pair_count", "count_a", 4).alias("confidence_ab"),
+        ratio("pair_count", "count_b", 4).alias("confidence_ba"),
+        (F.expr("(20000 * _together + _chance) div (2 * _chance)") / 10000).cast("double").alias("lift"),  # half up
         "count_a", "count_b")
 
 
 def subcategory_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
-    return t.derived("rules", lambda tt: association_rules_mart(tt.order_facts))
+    return t.derived("rules", lambda tt: association_rules_mart(tt.line_facts))
 
 
 def lift_summary_mart(rules: DataFrame) -> DataFrame:
@@ -90,14 +92,14 @@ def lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift_summary_mart(subcategory_association_rules(spark, data_dir))
 
 
-def cooccurrence_mart(order_facts: DataFrame, top: int = 20) -> DataFrame:
+def cooccurrence_mart(line_facts: DataFrame, top: int = 20) -> DataFrame:
     """Symmetric basket counts among the ``top`` subcategories held by most baskets.
 
     The top list is gathered into a single array (bounded by ``top``), and the
     ordered pairs are generated from it; counts come from the weighted pair
     table, zero when a pair never occurs.
     """
-    patterns = basket_patterns(basket_sets(order_facts))
+    patterns = basket_patterns(basket_sets(line_facts))
     leaders = top_k(item_counts(patterns), top, F.desc("baskets"), "item")
     names = leaders.agg(F.array_sort(F.collect_list("item")).alias("names"))
     grid = (names.select(F.explode("names").alias("x"), "names")
@@ -109,7 +111,7 @@ def cooccurrence_mart(order_facts: DataFrame, top: int = 20) -> DataFrame:
 
 
 def subcategory_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cooccurrence_mart(ShopTables(spark, data_dir).order_facts)
+    return cooccurrence_mart(ShopTables(spark, data_dir).line_facts)
 
 
 # DuckDB statements (brute-force self-join over baskets), used to check the Spark plans

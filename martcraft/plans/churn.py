@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from martcraft.functions.columns import pct, round_half_up, whole_days
+from martcraft.functions.columns import mean, pct, whole_days
 from martcraft.operators.shares import top_k
 from martcraft.plans.cleaning import CLEAN_ORDERS_SQL, CLEAN_SHOPPERS_SQL
 from martcraft.sources.tables import ShopTables
@@ -53,9 +53,9 @@ def churn_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     g = cs.groupBy("membership_level").agg(
         F.count(F.lit(1)).alias("users"), F.count_if("at_risk").alias("at_risk"),
         F.count_if("churned").alias("churned"),
-        round_half_up(F.avg(F.col("days_since_last").cast("decimal(20,0)")), 1).alias("mean_days"),
+        mean("days_since_last", 1).alias("mean_days"),
         F.median("days_since_last").alias("median_days"),
-        round_half_up(F.avg(F.col("total_spent").cast("decimal(30,4)")), 2).alias("mean_spent"))
+        mean("total_spent", 2).alias("mean_spent"))
     return g.select("membership_level", "users", "at_risk", "churned",
                     pct("at_risk", "users").alias("at_risk_pct"), pct("churned", "users").alias("churned_pct"),
                     "mean_days", "median_days", "mean_spent")
@@ -67,9 +67,9 @@ def at_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     def summary(df, name):
         return df.agg(
             F.count(F.lit(1)).alias("users"),
-            round_half_up(F.avg(F.col("total_spent").cast("decimal(30,4)")), 2).alias("mean_spent"),
-            round_half_up(F.avg(F.col("total_orders").cast("decimal(20,0)")), 2).alias("mean_orders"),
-            round_half_up(F.avg(F.col("days_since_last").cast("decimal(20,0)")), 1).alias("mean_days"),
+            mean("total_spent", 2).alias("mean_spent"),
+            mean("total_orders", 2).alias("mean_orders"),
+            mean("days_since_last", 1).alias("mean_days"),
         ).select(F.lit(name).alias("group"), "*")
 
     return summary(cs.filter(F.col("at_risk")), "at_risk").unionByName(summary(cs, "all"))

@@ -171,6 +171,13 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
 
 # sales fact ----------------------------------------------------------------------
 
+def line_facts(clean_lines: DataFrame, clean_products: DataFrame) -> DataFrame:
+    """Each cleaned line with its product's attributes, for marts that need nothing of the order but its id."""
+    p = clean_products.select("product_id", "category", "subcategory", "brand", "price")
+    return (clean_lines.select("item_id", "order_id", "product_id", "quantity", "unit_price", "discount", "line_total")
+            .join(p, "product_id", "left"))
+
+
 def order_facts(clean_lines: DataFrame, clean_orders: DataFrame, clean_products: DataFrame) -> DataFrame:
     """Each cleaned line with its order and product attributes (left joins)."""
     o = clean_orders.select("order_id", "user_id", "order_date", "order_month", "order_status",

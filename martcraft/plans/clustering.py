@@ -54,13 +54,14 @@ def _fit_restart(features: DataFrame, k: int, seed: int, max_iter: int):
 
 
 def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42, max_iter: int = 100,
-                 refine_rounds: int = 50, tolerance: float = 1e-9) -> DataFrame:
+                 max_rounds: int = 1000, tolerance: float = 1e-9) -> DataFrame:
     """Assign each row of ``z`` (columns z_recency, z_frequency, z_monetary) a cluster 0..k-1.
 
     The seeded restarts are independent Spark jobs over one cached feature
     table, so they are submitted concurrently. The best model's centers are
     then refined by Lloyd rounds, each one aggregation of k rows over the
-    cached table, until no center moves by more than ``tolerance``.
+    cached table, until no center moves by more than ``tolerance``; centers
+    that still move after ``max_rounds`` raise an error.
     """
     base = z.persist()
     features = VectorAssembler(inputCols=list(Z), outputCol="_features").transform(base.select(*Z)).persist()
@@ -69,7 +70,7 @@ def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42, m
             models = list(pool.map(lambda r: _fit_restart(features, k, seed + r, max_iter), range(restarts)))
         best = min(models, key=lambda m: m.summary.trainingCost)
         centers = [[float(v) for v in c] for c in best.clusterCenters()]
-        for _ in range(refine_rounds):
+        for _ in range(max_rounds):
             rows = (base.groupBy(_nearest(centers).alias("_c"))
                     .agg(*[F.avg(zc).alias(zc) for zc in Z]).orderBy("_c").collect())
             moved = [[row[zc] for zc in Z] for row in rows]
@@ -78,6 +79,8 @@ def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42, m
             centers = moved
             if stable:
                 break
+        else:
+            raise RuntimeError(f"cluster centers still move after {max_rounds} rounds")
         return z.withColumn("cluster", _nearest(centers).cast("int"))
     finally:
         features.unpersist()
@@ -85,7 +88,8 @@ def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42, m
 
 
 def customer_clusters_mart(clean_orders: DataFrame, restarts: int = 10) -> DataFrame:
-    z = standardise(rfm_metrics(clean_orders))
+    """Cluster of every buyer; a buyer whose amounts are all unknown counts as having spent nothing."""
+    z = standardise(rfm_metrics(clean_orders).fillna(0, ["monetary"]))
     out = fit_clusters(z, restarts=restarts)
     return out.select("user_id", *Z, "cluster", *METRICS)
 

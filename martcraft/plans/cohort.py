@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from martcraft.functions.columns import pct, round_half_up
+from martcraft.functions.columns import mean, pct
 from martcraft.plans.cleaning import CLEAN_ORDERS_SQL
 from martcraft.sources.tables import ShopTables
 
@@ -43,7 +43,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_period_mart(retention: DataFrame) -> DataFrame:
     return (retention.groupBy("age_months")
-            .agg(round_half_up(F.avg(F.col("retention_pct").cast("decimal(20,4)")), 2).alias("mean_retention_pct"),
+            .agg(mean("retention_pct", 2).alias("mean_retention_pct"),
                  F.count(F.lit(1)).alias("cohorts"))
             .orderBy("age_months"))
 

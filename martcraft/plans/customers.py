@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.config import AGE_GROUPS, DEFAULT_AS_OF
-from martcraft.functions.columns import date_lit, month_str, pct, ratio, round_half_up
+from martcraft.functions.columns import date_lit, mean, month_str, pct, ratio
 from martcraft.functions.stats import sample_excess_kurtosis, sample_skewness
 from martcraft.operators.shares import top_k, with_share
 from martcraft.plans.cleaning import CLEAN_SHOPPERS_SQL, age_group_order
@@ -91,7 +91,7 @@ def order_frequency_bands_mart(users: DataFrame) -> DataFrame:
             .when(n <= 20, "11-20").otherwise("21+"))
     g = (users.filter(n > 0).groupBy(band.alias("band"))
          .agg(F.min(n).alias("band_min"), F.count(F.lit(1)).alias("users"),
-              round_half_up(F.avg("total_spent"), 2).alias("avg_spent")))
+              mean("total_spent", 2).alias("avg_spent")))
     return with_share(g, "users").select("band", "band_min", "users", "pct", "avg_spent").orderBy("band_min")
 
 
@@ -140,8 +140,8 @@ def repeat_rate_by_level_mart(users: DataFrame) -> DataFrame:
     n = F.col("total_orders")
     g = users.filter(n > 0).groupBy("membership_level").agg(
         F.count(F.lit(1)).alias("buyers"), F.count_if(n >= 2).alias("repeat_buyers"),
-        round_half_up(F.avg(n.cast("decimal(20,0)")), 1).alias("avg_orders"),
-        round_half_up(F.avg("total_spent"), 2).alias("avg_spent"))
+        mean(n, 1).alias("avg_orders"),
+        mean("total_spent", 2).alias("avg_spent"))
     return g.select("membership_level", "buyers", "repeat_buyers",
                     pct("repeat_buyers", "buyers").alias("repeat_pct"), "avg_orders", "avg_spent")
 
@@ -156,7 +156,7 @@ REGISTRATION_COHORT_SUMMARY_SQL = f"""
 SELECT strftime(registration_date, '%Y-%m') AS month, count(*) AS users,
        round(100 * count(*) FILTER (WHERE total_orders > 0) / count(*), 2) AS conversion_pct,
        round(avg(total_spent), 2) AS avg_spent, round(avg(total_orders), 2) AS avg_orders,
-       round(avg(total_reviews), 2) AS avg_reviews, round(avg(avg_rating_given), 2) AS avg_rating_given
+       round(avg(total_reviews), 2) AS avg_reviews, round(avg(avg_rating_given) + 1e-9, 2) AS avg_rating_given
 FROM {_DISTINCT_USERS} GROUP BY 1
 """
 
@@ -165,10 +165,10 @@ def registration_cohort_summary_mart(users: DataFrame) -> DataFrame:
     g = users.groupBy(month_str("registration_date").alias("month")).agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("total_orders") > 0).alias("_buyers"),
-        round_half_up(F.avg("total_spent"), 2).alias("avg_spent"),
-        round_half_up(F.avg(F.col("total_orders").cast("decimal(20,0)")), 2).alias("avg_orders"),
-        round_half_up(F.avg(F.col("total_reviews").cast("decimal(20,0)")), 2).alias("avg_reviews"),
-        round_half_up(F.avg("avg_rating_given"), 2).alias("avg_rating_given"))
+        mean("total_spent", 2).alias("avg_spent"),
+        mean("total_orders", 2).alias("avg_orders"),
+        mean("total_reviews", 2).alias("avg_reviews"),
+        mean("avg_rating_given", 2).alias("avg_rating_given"))
     return g.select("month", "users", pct("_buyers", "users").alias("conversion_pct"),
                     "avg_spent", "avg_orders", "avg_reviews", "avg_rating_given").orderBy("month")
 
@@ -189,8 +189,8 @@ FROM ({CLEAN_SHOPPERS_SQL}) GROUP BY membership_level
 def level_user_profile_mart(clean_users: DataFrame) -> DataFrame:
     g = clean_users.groupBy("membership_level").agg(
         F.count(F.lit(1)).alias("users"),
-        round_half_up(F.avg(F.col("age").cast("decimal(20,0)")), 1).alias("avg_age"),
-        round_half_up(F.avg("total_spent"), 2).alias("avg_spent"))
+        mean("age", 1).alias("avg_age"),
+        mean("total_spent", 2).alias("avg_spent"))
     return with_share(g, "users").orderBy(F.desc("users"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from martcraft.functions.columns import pct, ratio, round_half_up
+from martcraft.functions.columns import ratio, mean, pct, round_half_up
 from martcraft.operators.ranking import group_median
 from martcraft.operators.shares import top_k, with_share
 from martcraft.plans.cleaning import (CLEAN_ORDER_LINES_SQL, CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL,
@@ -64,7 +64,7 @@ def level_order_spending_mart(clean_orders: DataFrame, clean_users: DataFrame) -
     j = clean_orders.select("order_id", "user_id", "actual_amount").join(
         clean_users.select("user_id", "membership_level"), "user_id", "left")
     g = j.groupBy("membership_level").agg(
-        F.count(F.lit(1)).alias("orders"), round_half_up(F.avg("actual_amount"), 2).alias("mean_paid"),
+        F.count(F.lit(1)).alias("orders"), mean("actual_amount", 2).alias("mean_paid"),
         round_half_up(F.sum("actual_amount"), 2).alias("total_paid"))
     med = group_median(j, ["membership_level"], "actual_amount", "order_id", "_median")
     g = g.join(med.withColumnRenamed("membership_level", "_lvl"),
@@ -89,7 +89,7 @@ FROM {_CO} WHERE order_date IS NOT NULL GROUP BY day_of_week, day_of_week_name,
 def weekday_orders_mart(clean_orders: DataFrame) -> DataFrame:
     return (_dated(clean_orders)
             .groupBy("day_of_week", F.col("day_of_week_name").alias("day_name"), "is_weekend")
-            .agg(F.count(F.lit(1)).alias("orders"), round_half_up(F.avg("actual_amount"), 2).alias("mean_paid"),
+            .agg(F.count(F.lit(1)).alias("orders"), mean("actual_amount", 2).alias("mean_paid"),
                  round_half_up(F.sum("actual_amount"), 2).alias("total_paid"))
             .select("day_of_week", "day_name", "orders", "mean_paid", "total_paid", "is_weekend")
             .orderBy("day_of_week"))
@@ -107,7 +107,7 @@ FROM {_CO} WHERE order_date IS NOT NULL GROUP BY is_weekend
 
 def weekend_vs_weekday_mart(clean_orders: DataFrame) -> DataFrame:
     return (_dated(clean_orders).groupBy("is_weekend")
-            .agg(F.count(F.lit(1)).alias("orders"), round_half_up(F.avg("actual_amount"), 2).alias("mean_paid"))
+            .agg(F.count(F.lit(1)).alias("orders"), mean("actual_amount", 2).alias("mean_paid"))
             .orderBy("is_weekend"))
 
 
@@ -119,7 +119,7 @@ def monthly_order_series(clean_orders: DataFrame) -> DataFrame:
     """Per order month of dated orders (all statuses): orders, paid revenue sum (decimal), discount, mean."""
     return (_dated(clean_orders).groupBy("order_month").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("actual_amount").alias("revenue_dec"),
-        F.avg("actual_amount").alias("avg_dec"), F.sum("discount_amount").alias("discount_dec")))
+        mean("actual_amount", 2).alias("avg_dec"), F.sum("discount_amount").alias("discount_dec")))
 
 
 MONTHLY_REVENUE_TREND_SQL = f"""
@@ -134,12 +134,11 @@ FROM m
 def monthly_revenue_trend_mart(clean_orders: DataFrame) -> DataFrame:
     m = monthly_order_series(clean_orders)
     prev = F.lag("revenue_dec").over(Window.orderBy("order_month"))
-    mom = F.round((F.try_divide(F.col("revenue_dec").cast("decimal(38,10)"),
-                                F.nullif(prev, F.lit(0))) - 1) * 100, 4)
+    mom = ratio(F.col("revenue_dec") - prev, prev, 4, factor=100)
     return m.select("order_month", "orders", round_half_up("revenue_dec", 2).alias("revenue"),
                     round_half_up("avg_dec", 2).alias("avg_order"),
                     round_half_up("discount_dec", 2).alias("discount"),
-                    mom.cast("double").alias("mom_pct")).orderBy("order_month")
+                    mom.alias("mom_pct")).orderBy("order_month")
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +183,7 @@ FROM {_CO} GROUP BY 1 ORDER BY sum(actual_amount) DESC NULLS LAST, province LIMI
 
 def province_spending(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     g = ShopTables(spark, data_dir).clean_orders.groupBy(F.col("shipping_province").alias("province")).agg(
-        F.count(F.lit(1)).alias("orders"), round_half_up(F.avg("actual_amount"), 2).alias("mean_paid"),
+        F.count(F.lit(1)).alias("orders"), mean("actual_amount", 2).alias("mean_paid"),
         F.sum("actual_amount").alias("_sum"))
     out = g.select("province", "orders", "mean_paid", round_half_up("_sum", 2).alias("total_paid"), "_sum")
     return top_k(out, k, F.desc_nulls_last("_sum"), "province").drop("_sum")
@@ -200,7 +199,7 @@ FROM {_CO} GROUP BY 1, 2 ORDER BY orders DESC, shipping_province, shipping_city
 def top_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     g = ShopTables(spark, data_dir).clean_orders.groupBy("shipping_province", "shipping_city").agg(
         F.count(F.lit(1)).alias("orders"), round_half_up(F.sum("actual_amount"), 2).alias("total_paid"),
-        round_half_up(F.avg("actual_amount"), 2).alias("mean_paid"), F.count_distinct("user_id").alias("buyers"))
+        mean("actual_amount", 2).alias("mean_paid"), F.count_distinct("user_id").alias("buyers"))
     return top_k(g, k, F.desc("orders"), "shipping_province", "shipping_city")
 
 
@@ -229,10 +228,10 @@ FROM {_FACTS} GROUP BY category
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = ShopTables(spark, data_dir).order_facts
+    f = ShopTables(spark, data_dir).line_facts
     g = f.groupBy("category").agg(
         F.count_distinct("product_id").alias("products"), F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("line_total").alias("_rev"), round_half_up(F.avg("unit_price"), 2).alias("avg_unit_price"))
+        F.sum("line_total").alias("_rev"), mean("unit_price", 2).alias("avg_unit_price"))
     return g.select("category", "products", "units", round_half_up("_rev", 2).alias("revenue"),
                     "avg_unit_price",
                     pct(F.col("_rev"), F.sum("_rev").over(Window.partitionBy())).alias("revenue_pct")
@@ -254,7 +253,7 @@ FROM s JOIN c USING (category) WHERE category_rank <= 5 AND subcategory_rank <=
 
 def top_subcategories_per_category(spark: SparkSession, data_dir: str, categories: int = 5,
                                    per_category: int = 3) -> DataFrame:
-    f = ShopTables(spark, data_dir).order_facts.filter(F.col("category").isNotNull())
+    f = ShopTables(spark, data_dir).line_facts.filter(F.col("category").isNotNull())
     sub = f.groupBy("category", "subcategory").agg(F.sum("line_total").alias("revenue"))
     cat_rev = F.sum("revenue").over(Window.partitionBy("category"))
     ranked = sub.select(
@@ -270,7 +269,7 @@ def top_subcategories_per_category(spark: SparkSession, data_dir: str, categorie
 
 
 def _product_totals(t: ShopTables) -> DataFrame:
-    f = t.order_facts
+    f = t.line_facts
     g = f.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("units"), F.sum("line_total").alias("_rev"),
         F.count_distinct("order_id").alias("orders"))
@@ -316,10 +315,10 @@ FROM t
 
 
 def top_brands(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    f = ShopTables(spark, data_dir).order_facts.filter(F.col("price").isNotNull())
+    f = ShopTables(spark, data_dir).line_facts.filter(F.col("price").isNotNull())
     g = f.groupBy("brand").agg(F.sum("line_total").alias("_rev"), F.sum("quantity").cast("bigint").alias("units"),
                                F.count_distinct("product_id").alias("products"))
-    g = g.withColumns({"_all": F.sum("_rev").over(Window.partitionBy()), "_r2": F.round("_rev", 2)})
+    g = g.withColumns({"_all": g.agg(F.sum("_rev")).scalar(), "_r2": F.round("_rev", 2)})
     top = top_k(g, k, F.desc("_r2"), "brand")
     return top.select("brand", F.col("_r2").cast("double").alias("revenue"), "units", "products",
                       pct(F.col("_r2"), F.sum("_r2").over(Window.partitionBy())).alias("share_of_top10_pct"),

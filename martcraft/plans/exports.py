@@ -47,7 +47,7 @@ DEFAULT_MARTS = {
 
 
 def _run_folder(spark: SparkSession, kind: str, data_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/martcraft/{kind}/{key}"
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martcraft.config import DEFAULT_AS_OF
-from martcraft.functions.columns import date_lit, pct, trim_spaces, ts_lit
+from martcraft.functions.columns import mean, date_lit, pct, trim_spaces, ts_lit
 from martcraft.sources import sinks
 from martcraft.sources.tables import ShopTables
 
@@ -259,7 +259,7 @@ def clearance_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibrate_mart(products: DataFrame, reviews: DataFrame, tolerance: str = "0.05") -> DataFrame:
     means = reviews.groupBy("product_id").agg(
-        F.round(F.avg(F.col("rating").cast("decimal(10,0)")), 1).cast("decimal(3,1)").alias("review_mean"))
+        mean("rating", 1).cast("decimal(3,1)").alias("review_mean"))
     j = products.join(means, "product_id", "left")
     change = F.coalesce((F.abs(F.col("rating_avg") - F.col("review_mean")) > F.lit(tolerance).cast("decimal(3,2)")),
                         F.lit(False))
@@ -444,7 +444,7 @@ def refresh_product_ratings(products: DataFrame, all_reviews: DataFrame, batch:
     """rating_avg := round(mean rating of all reviews, 1) for products the batch touches."""
     touched = batch.select("product_id").distinct()
     means = (all_reviews.join(touched, "product_id", "left_semi").groupBy("product_id")
-             .agg(F.round(F.avg(F.col("rating").cast("decimal(10,0)")), 1).cast("decimal(3,1)").alias("_mean"))
+             .agg(mean("rating", 1).cast("decimal(3,1)").alias("_mean"))
              .withColumn("_touched", F.lit(True)))
     j = products.join(means, "product_id", "left")
     refreshed = F.coalesce(F.col("_touched"), F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.config import DEFAULT_AS_OF
-from martcraft.functions.columns import date_lit, pct, ratio, round_half_up
+from martcraft.functions.columns import date_lit, mean, pct, ratio, round_half_up
 from martcraft.operators.shares import top_k, with_share
 from martcraft.plans.cleaning import CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL
 from martcraft.plans.sales import valid_orders
@@ -118,7 +118,7 @@ FROM products WHERE sales_count > 0 GROUP BY category
 
 def category_rating_spread_mart(products: DataFrame) -> DataFrame:
     g = products.filter(F.col("sales_count") > 0).groupBy("category").agg(
-        round_half_up(F.avg("rating_avg"), 2).alias("avg_rating"),
+        mean("rating_avg", 2).alias("avg_rating"),
         round_half_up(F.stddev_pop("rating_avg"), 2).alias("std_rating"),
         F.min("rating_avg").alias("min_rating"), F.max("rating_avg").alias("max_rating"),
         F.count(F.lit(1)).alias("products"), F.count_if(F.col("rating_avg") >= 4.5).alias("_high"))
@@ -159,8 +159,8 @@ def category_ranking_mart(t: ShopTables) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
         F.sum("quantity").cast("bigint").alias("units"),
         round_half_up(F.sum(q * net_unit), 2).alias("revenue"),
-        round_half_up(F.avg("rating_avg"), 2).alias("avg_rating"),
-        round_half_up(F.avg(F.col("price") - F.col("cost_price")), 2).alias("avg_unit_margin"),
+        mean("rating_avg", 2).alias("avg_rating"),
+        mean(F.col("price") - F.col("cost_price"), 2).alias("avg_unit_margin"),
         round_half_up(F.sum(q * (net_unit - F.col("cost_price"))), 2).alias("total_margin"))
     return g.orderBy(F.desc_nulls_last("revenue"))
 
@@ -207,8 +207,8 @@ def category_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_PRICE_STATS_SQL = f"""
 SELECT category, count(price) AS n, round(avg(price), 2) AS mean, round(stddev_samp(price), 2) AS std,
-       round(min(price), 2)::DOUBLE AS min, round(quantile_cont(price::DOUBLE, 0.25), 2) AS p25,
-       round(quantile_cont(price::DOUBLE, 0.5), 2) AS median, round(quantile_cont(price::DOUBLE, 0.75), 2) AS p75,
+       round(min(price), 2)::DOUBLE AS min, round(quantile_cont(price::DOUBLE, 0.25) + 1e-9, 2) AS p25,
+       round(quantile_cont(price::DOUBLE, 0.5) + 1e-9, 2) AS median, round(quantile_cont(price::DOUBLE, 0.75) + 1e-9, 2) AS p75,
        round(max(price), 2)::DOUBLE AS max
 FROM ({CLEAN_PRODUCTS_SQL}) GROUP BY category
 """
@@ -217,7 +217,7 @@ FROM ({CLEAN_PRODUCTS_SQL}) GROUP BY category
 def category_price_stats_mart(clean_products: DataFrame) -> DataFrame:
     qs = F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     g = clean_products.groupBy("category").agg(
-        F.count("price").alias("n"), round_half_up(F.avg("price"), 2).alias("mean"),
+        F.count("price").alias("n"), mean("price", 2).alias("mean"),
         F.stddev_samp("price").alias("_std"), F.min("price").cast("double").alias("min"),
         qs.alias("_q"), F.max("price").cast("double").alias("max"))
     q = F.col("_q")
@@ -256,7 +256,7 @@ FROM ({CLEAN_PRODUCTS_SQL}) GROUP BY price_tier
 
 def tier_rating_stats_mart(clean_products: DataFrame) -> DataFrame:
     return clean_products.groupBy("price_tier").agg(
-        round_half_up(F.avg("rating_avg"), 2).alias("mean_rating"),
+        mean("rating_avg", 2).alias("mean_rating"),
         round_half_up(F.stddev_samp("rating_avg").cast("decimal(30,10)"), 2).alias("std_rating"),
         F.count("rating_avg").alias("products"))
 
@@ -379,9 +379,9 @@ def price_tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     s = sold_products(ShopTables(spark, data_dir))
     return s.groupBy("price_tier").agg(
         F.count(F.lit(1)).alias("products"), F.sum("units").cast("bigint").alias("units"),
-        round_half_up(F.avg(F.col("units").cast("decimal(20,0)")), 1).alias("avg_units"),
+        mean("units", 1).alias("avg_units"),
         round_half_up(F.sum("revenue"), 2).alias("revenue"),
-        round_half_up(F.avg("price"), 2).alias("avg_price"))
+        mean("price", 2).alias("avg_price"))
 
 
 CATEGORY_SALE_AMOUNT_SQL = f"""
@@ -469,3 +469,17 @@ SELECT category, products, round(mp::DECIMAL(30,10), 2)::DOUBLE AS avg_price,
             WHEN round(CASE WHEN sdp > 0 AND sdu > 0 THEN pe END, 4) < 0.1 THEN 'none' ELSE 'positive' END AS label
 FROM g
 """
+
+
+PRODUCT_RATING_SUMMARY_SQL = f"""
+SELECT count(*) AS products, avg(rating_avg) AS mean_rating, median(rating_avg::DOUBLE) AS median_rating,
+       stddev_samp(rating_avg) AS std_rating FROM ({CLEAN_PRODUCTS_SQL})
+"""
+
+
+def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and spread of the stored ratings, every product weighing the same."""
+    rating = F.col("rating_avg").cast("double")  # one decimal between 0 and 5: few distinct values reach the median
+    return ShopTables(spark, data_dir).clean_products.agg(
+        F.count(F.lit(1)).alias("products"), F.avg(rating).alias("mean_rating"), F.median(rating).alias("median_rating"),
+        F.stddev_samp(rating).alias("std_rating"))

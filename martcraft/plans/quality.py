@@ -7,7 +7,7 @@ driver except table schemas (metadata) for the conformance check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.functions.columns import pct, strict_date
 from martcraft.sources.schemas import DECLARED_MODEL, RAW_SCHEMAS
@@ -260,3 +260,38 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "table_name string, column_name string, stored_type string, "
                                          "declared_type string, issue string, nonconforming_values bigint")
     return _union(parts)
+
+
+#: Main columns of each table, its key first.
+PREVIEW_COLUMNS = {
+    "shoppers": ("user_id", "username", "real_name", "gender", "province", "city", "membership_level"),
+    "products": ("product_id", "product_name", "category", "subcategory", "brand", "price", "status"),
+    "shop_orders": ("order_id", "user_id", "order_date", "order_status", "actual_amount", "payment_method"),
+    "order_lines": ("item_id", "order_id", "product_id", "quantity", "unit_price"),
+    "reviews": ("review_id", "user_id", "product_id", "rating", "review_text", "review_date"),
+}
+
+
+def preview(table: DataFrame, name: str, columns: tuple[str, ...], rows: int = 5) -> DataFrame:
+    """The rows with the smallest keys, one output row per value; a repeated row counts once.
+
+    Repeats share all columns, so keeping enough distinct rows by key is a
+    top-k over the table and needs no sort of it.
+    """
+    kinds = dict(table.dtypes)
+    text = lambda c: (F.date_format(c, "yyyy-MM-dd HH:mm:ss") if kinds[c].startswith("timestamp")
+                      else F.col(c).cast("decimal(38,2)").cast("string") if kinds[c].startswith("decimal") else F.col(c).cast("string"))
+    first = table.select(*columns).distinct().orderBy(*columns).limit(rows)
+    numbered = first.withColumn("row_no", F.row_number().over(Window.orderBy(*columns)))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in columns])
+    return numbered.select(F.lit(name).alias("table_name"), "row_no", F.inline(values))
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each table in its main columns, to see that the data is readable."""
+    t = ShopTables(spark, data_dir)
+    parts = [preview(t.raw(name), name, columns) for name, columns in PREVIEW_COLUMNS.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

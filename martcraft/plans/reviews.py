@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from martcraft.functions.columns import month_str, pct, round_half_up, trim_spaces
+from martcraft.functions.columns import mean, month_str, pct, round_half_up, trim_spaces
 from martcraft.operators.shares import top_k, with_share
-from martcraft.plans.cleaning import CLEAN_REVIEWS_SQL
+from martcraft.plans.cleaning import CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL
 from martcraft.sources.tables import ShopTables
 
 REVIEW_SENTIMENT_SQL = """
@@ -98,9 +98,63 @@ def monthly_review_stats_mart(clean_reviews: DataFrame) -> DataFrame:
     return (clean_reviews.filter(F.col("review_date").isNotNull())
             .groupBy(month_str("review_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews"),
-                 round_half_up(F.avg(F.col("rating").cast("decimal(10,0)")), 3).alias("avg_rating"))
+                 mean("rating", 3).alias("avg_rating"))
             .orderBy("month"))
 
 
 def monthly_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_review_stats_mart(ShopTables(spark, data_dir).clean_reviews)
+
+
+REVIEW_RESPONSE_LAG_SQL = f"""
+SELECT p.category, r.rating, count(*) AS reviews, avg(r.review_date::DATE - o.order_date::DATE) AS mean_days,
+       median(r.review_date::DATE - o.order_date::DATE) AS median_days
+FROM ({CLEAN_REVIEWS_SQL}) r JOIN shop_orders o USING (order_id) JOIN ({CLEAN_PRODUCTS_SQL}) p ON p.product_id = r.product_id
+WHERE r.rating IS NOT NULL AND r.review_date IS NOT NULL AND o.order_date IS NOT NULL GROUP BY p.category, r.rating
+"""
+
+
+def response_lags(clean_reviews: DataFrame, orders: DataFrame, clean_products: DataFrame) -> DataFrame:
+    """Reviews, mean and median days from order to review per category and rating.
+
+    Equal lags are counted before the median, so its state is one entry per
+    distinct number of days however many reviews a group has.
+    """
+    dated = clean_reviews.filter(F.col("rating").isNotNull() & F.col("review_date").isNotNull())
+    lag = F.datediff("review_date", F.to_date("order_date")).alias("lag")
+    joined = (dated.select("order_id", "product_id", "rating", "review_date")
+              .join(orders.filter(F.col("order_date").isNotNull()).select("order_id", "order_date"), "order_id")
+              .join(clean_products.select("product_id", "category"), "product_id"))
+    counts = joined.groupBy("category", "rating", lag).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("category", F.col("rating").cast("int").alias("rating")).agg(
+        F.sum("n").alias("reviews"), (F.sum(F.col("lag") * F.col("n")) / F.sum("n")).alias("mean_days"),
+        F.percentile("lag", 0.5, F.col("n")).alias("median_days"))
+
+
+def review_response_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether unhappy buyers review sooner: days from order to review by category and rating."""
+    t = ShopTables(spark, data_dir)
+    return response_lags(t.clean_reviews, t.raw("shop_orders"), t.clean_products)
+
+
+VERIFIED_REVIEW_COMPARISON_SQL = f"""
+SELECT is_verified_purchase, count(*) AS reviews, 100 * count(*) / sum(count(*)) OVER () AS pct, avg(rating) AS mean_rating,
+       100 * count(*) FILTER (WHERE rating >= 4) / nullif(count(rating), 0) AS positive_pct,
+       100 * count(*) FILTER (WHERE rating <= 2) / nullif(count(rating), 0) AS negative_pct, avg(review_length) AS mean_length
+FROM ({CLEAN_REVIEWS_SQL}) GROUP BY is_verified_purchase
+"""
+
+
+def verified_comparison(clean_reviews: DataFrame) -> DataFrame:
+    rating, rated = F.col("rating"), F.nullif(F.count("rating"), F.lit(0))
+    return clean_reviews.groupBy("is_verified_purchase").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("mean_rating"),
+        (100 * F.count_if(rating >= 4) / rated).alias("positive_pct"),
+        (100 * F.count_if(rating <= 2) / rated).alias("negative_pct"), F.avg("review_length").alias("mean_length"),
+    ).select("is_verified_purchase", "reviews", (100 * F.col("reviews") / F.sum("reviews").over(Window.partitionBy())).alias("pct"),
+             "mean_rating", "positive_pct", "negative_pct", "mean_length")
+
+
+def verified_review_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, rating and length of reviews of verified purchases beside the rest."""
+    return verified_comparison(ShopTables(spark, data_dir).clean_reviews)

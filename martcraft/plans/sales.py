@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.config import VALID_ORDER_STATUSES
-from martcraft.functions.columns import month_str, pct, ratio, round_half_up
+from martcraft.functions.columns import mean, month_str, pct, ratio, round_half_up
 from martcraft.operators.shares import top_k, with_share
 from martcraft.sources.tables import ShopTables
 
@@ -50,7 +50,7 @@ def monthly_revenue_mart(orders: DataFrame, statuses=VALID_ORDER_STATUSES) -> Da
               F.sum("total_amount").alias("gross_sum"),
               F.sum("discount_amount").alias("discount_sum"),
               F.sum("actual_amount").alias("paid_sum"),
-              F.avg("actual_amount").alias("avg_paid")))
+              mean("actual_amount", 2).alias("avg_paid")))
     return g.select(
         "month", "orders", "buyers",
         round_half_up("gross_sum", 2).alias("gross"),
@@ -109,7 +109,7 @@ def monthly_completed_sales_mart(orders: DataFrame, lines: DataFrame) -> DataFra
         F.sum("total_amount").cast("double").alias("total_revenue"),
         F.sum("discount_amount").cast("double").alias("total_discount"),
         F.sum("actual_amount").cast("double").alias("actual_revenue"),
-        round_half_up(F.avg("actual_amount"), 2).alias("avg_order_value"),
+        mean("actual_amount", 2).alias("avg_order_value"),
         F.sum("units").cast("bigint").alias("total_units"))
     return g.orderBy("month")
 
@@ -164,7 +164,7 @@ def payment_mix_mart(orders: DataFrame) -> DataFrame:
     g = valid_orders(orders).groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("orders"),
         round_half_up(F.sum("actual_amount"), 2).alias("paid_total"),
-        round_half_up(F.avg("actual_amount"), 2).alias("avg_paid"))
+        mean("actual_amount", 2).alias("avg_paid"))
     return with_share(g, "orders").select(
         "payment_method", "orders", "pct", "paid_total", "avg_paid").orderBy(F.desc("orders"))
 
@@ -189,7 +189,7 @@ def province_ranking_mart(orders: DataFrame, k: int = 15) -> DataFrame:
          .agg(F.count("order_id").alias("orders"),
               F.count_distinct("user_id").alias("buyers"),
               F.sum("actual_amount").alias("paid_sum"),
-              F.avg("actual_amount").alias("avg_paid")))
+              mean("actual_amount", 2).alias("avg_paid")))
     out = g.select("province", "orders", "buyers",
                    round_half_up("paid_sum", 2).alias("revenue"),
                    round_half_up("avg_paid", 2).alias("avg_order"),
@@ -223,8 +223,8 @@ def basket_size_stats_mart(orders: DataFrame, lines: DataFrame) -> DataFrame:
                  .agg(F.count_distinct("product_id").alias("n"), F.sum("quantity").alias("units")))
     n = F.col("n")
     return per_order.agg(
-        round_half_up(F.avg(n), 1).alias("avg_products"),
-        round_half_up(F.avg("units"), 1).alias("avg_units"),
+        mean(n, 1).alias("avg_products"),
+        mean("units", 1).alias("avg_units"),
         F.max(n).cast("bigint").alias("max_products"),
         F.min(n).cast("bigint").alias("min_products"),
         pct(F.count_if(n == 1), F.count(F.lit(1))).alias("pct_single"),

@@ -88,6 +88,11 @@ class ShopTables:
         from martcraft.plans import cleaning
         return self.derived("clean_reviews", lambda t: cleaning.clean_reviews(t.raw("reviews")))
 
+    @property
+    def line_facts(self) -> DataFrame:
+        from martcraft.plans import cleaning
+        return self.derived("line_facts", lambda t: cleaning.line_facts(t.clean_lines, t.clean_products))
+
     @property
     def order_facts(self) -> DataFrame:
         from martcraft.plans import cleaning

@@ -19,7 +19,6 @@ the event history.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -76,7 +75,7 @@ def make_batch_writer(ratings_path: str, quarantine_path: str):
     return write_batch
 
 
-def run_rating_stream(spark: SparkSession, source_dir: str, state_root: str, source_glob: str = "rating_events*.parquet",
+def run_rating_stream(spark: SparkSession, source_dir: str, state_root: str, source_glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> None:
     """Process every file available under ``source_dir`` (trigger availableNow) and stop."""
     reader = spark.readStream.schema(RAW_RATING_EVENTS).option("pathGlobFilter", source_glob)
@@ -87,7 +86,9 @@ def run_rating_stream(spark: SparkSession, source_dir: str, state_root: str, sou
     query = (events.writeStream.foreachBatch(make_batch_writer(f"{root}/ratings", f"{root}/quarantine"))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
+    if not query.awaitTermination(timeout_s) and timeout_s is not None:
+        query.stop()
+        raise TimeoutError(f"the rating stream did not finish within {timeout_s} seconds")
     if query.exception() is not None:
         raise query.exception()
 
@@ -116,13 +117,13 @@ def batch_ratings(events: DataFrame) -> DataFrame:
 
 
 def state_root_for(spark: SparkSession, source_dir: str) -> str:
-    """Per-source state folder under the cluster's shared checkpoint folder."""
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    """Per-source state folder under the cluster's shared checkpoint folder, named from the path as given."""
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/martcraft/product_rating_stream/{key}"
 
 
 def product_rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the feed in ``data_dir`` (resuming from its checkpoint) and return the ratings."""
     root = state_root_for(spark, data_dir)
-    run_rating_stream(spark, data_dir, root, source_glob="rating_events.parquet")
+    run_rating_stream(spark, f"{data_dir.rstrip('/')}/rating_events.parque[t]", root)  # a pattern also reads a lone file
     return current_ratings(spark, root)

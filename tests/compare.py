@@ -10,7 +10,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("shoppers", "products", "shop_orders", "order_lines", "reviews", "rating_events")
+TABLES = ("shoppers", "products", "shop_orders", "order_lines", "reviews", "rating_events", "incoming_orders",
+          "incoming_order_lines")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -51,7 +52,7 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def same(a, b, atol: float = 0.011, rtol: float = 1e-9) -> bool:
+def same(a, b, atol: float = 1e-6, rtol: float = 1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, bool) or isinstance(b, bool):
@@ -61,7 +62,7 @@ def same(a, b, atol: float = 0.011, rtol: float = 1e-9) -> bool:
     return str(a) == str(b)
 
 
-def assert_frames_match(spark_df, con, sql: str, key=None, atol: float = 0.011, ordered=False):
+def assert_frames_match(spark_df, con, sql: str, key=None, atol: float = 1e-6, ordered=False):
     got = spark_df.toPandas()
     want = con.execute(sql).df()
     cols = list(got.columns)

@@ -52,3 +52,15 @@ def test_customer_clusters_laws(spark, sf001):
     prof = clustering.cluster_profile(spark, sf001).toPandas()
     assert prof["users"].sum() == n_users
     assert set(prof["name"]) <= set(clustering.CLUSTER_NAMES) | {clustering.CHURN_RISK_NAME}
+
+
+def test_clusters_on_buyers_with_unknown_amounts(spark, odd_dir):
+    """Every buyer gets one cluster and is nearest to its own cluster's mean."""
+    from martcraft.plans import clustering
+    from martcraft.sources.tables import ShopTables
+    rows = clustering.customer_clusters_mart(ShopTables(spark, odd_dir).clean_orders, restarts=2).toPandas()
+    means = rows.groupby("cluster")[list(clustering.Z)].mean()
+    assert rows["user_id"].is_unique and not rows["cluster"].isna().any()
+    distance = ((rows[list(clustering.Z)].to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
+    own = distance[range(len(rows)), means.index.get_indexer(rows["cluster"])]
+    assert (own <= distance.min(axis=1) + 1e-9).all()

@@ -8,6 +8,8 @@ CASES = [
     (r.negative_review_products, r.NEGATIVE_REVIEW_PRODUCTS_SQL, ["product_id"]),
     (r.rating_distribution, r.RATING_DISTRIBUTION_SQL, ["rating"]),
     (r.monthly_review_stats, r.MONTHLY_REVIEW_STATS_SQL, ["month"]),
+    (r.review_response_lag, r.REVIEW_RESPONSE_LAG_SQL, ["category", "rating"]),
+    (r.verified_review_comparison, r.VERIFIED_REVIEW_COMPARISON_SQL, ["is_verified_purchase"]),
 ]
 
 

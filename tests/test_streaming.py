@@ -46,3 +46,12 @@ def test_registered_stream_query(spark, sf0001):
     events = spark.read.schema(RAW_RATING_EVENTS).parquet(os.path.join(sf0001, "rating_events.parquet"))
     assert _sorted(got) == _sorted(rs.batch_ratings(events))
     assert _sorted(rs.product_rating_stream(spark, sf0001)) == _sorted(got)
+
+
+def test_feed_in_many_files_equals_batch(spark, sf0001, tmp_path):
+    feed = tmp_path / "shop"
+    events = spark.read.schema(rs.RAW_RATING_EVENTS).parquet(f"{sf0001}/rating_events.parquet")
+    events.repartition(5).write.parquet(str(feed / "rating_events.parquet"))
+    want = sorted(map(tuple, rs.batch_ratings(events).collect()))
+    assert sorted(map(tuple, rs.product_rating_stream(spark, str(feed)).collect())) == want
+    assert sorted(map(tuple, rs.product_rating_stream(spark, f"{feed}/").collect())) == want  # resumes, counts nothing twice
