@@ -256,7 +256,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, version: str)
         df = getattr(t, attr)
         part = ["order_month"] if name == "orders" else None
         sinks.write_parquet(df, f"{root}/parquet/{name}", partition_by=part)
-        sinks.write_csv(df, f"{root}/csv/{name}", partition_by=part)
+        sinks.write_csv(df, f"{root}/csv/{name}")
         after = spark.read.parquet(f"{root}/parquet/{name}").agg(F.count(F.lit(1))).scalar()
         parts.append(t.raw(raw_name).agg(F.count(F.lit(1)).alias("rows_before")).select(
             F.lit(name).alias("table_name"), "rows_before", after.alias("rows_after")))

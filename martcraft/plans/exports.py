@@ -60,7 +60,7 @@ def run_export(spark: SparkSession, data_dir: str, out_dir: str, marts: dict | N
     written = []
     for name, fn in (marts or DEFAULT_MARTS).items():
         # Marts are aggregated results (small); keep each one for its two writes.
-        df = fn(spark, data_dir).coalesce(1).persist()
+        df = fn(spark, data_dir).repartition(1).persist()
         try:
             if df.isEmpty():
                 continue

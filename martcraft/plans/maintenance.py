@@ -257,6 +257,13 @@ def clearance_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "old_price", "price", "status", "changed")
 
 
+def run_product_update(products: DataFrame, update, root: str, version: str) -> DataFrame:
+    """Publish the products table as ``update`` (:func:`mark_out_of_stock_mart`, :func:`clearance_mart`) leaves it."""
+    updated = update(products)
+    sinks.publish_version({"products": updated.select(*products.columns)}, root, version)
+    return updated.agg(F.count_if("changed").alias("changed"), F.count(F.lit(1)).alias("products"))
+
+
 def recalibrate_mart(products: DataFrame, reviews: DataFrame, tolerance: str = "0.05") -> DataFrame:
     means = reviews.groupBy("product_id").agg(
         mean("rating", 1).cast("decimal(3,1)").alias("review_mean"))
