@@ -10,7 +10,7 @@ weighted sums.  No self-join on orders is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.functions.columns import ratio
 from martcraft.operators.shares import top_k
@@ -18,10 +18,10 @@ from martcraft.plans.cleaning import CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL
 from martcraft.sources.tables import ShopTables
 
 
-def basket_sets(line_facts: DataFrame) -> DataFrame:
-    """Per order with at least two distinct subcategories: the sorted subcategory set."""
-    return (line_facts.filter(F.col("subcategory").isNotNull())
-            .groupBy("order_id").agg(F.array_sort(F.collect_set("subcategory")).alias("items"))
+def basket_sets(line_facts: DataFrame, item: str = "subcategory") -> DataFrame:
+    """Per order with at least two distinct items: the sorted set of them."""
+    return (line_facts.filter(F.col(item).isNotNull())
+            .groupBy("order_id").agg(F.array_sort(F.collect_set(item)).alias("items"))
             .filter(F.size("items") >= 2))
 
 
@@ -152,3 +152,45 @@ SELECT count_if(lift > 5) AS above_5, count_if(lift > 3) AS above_3, count_if(li
        count_if(lift <= 1) AS at_most_1, avg(lift) AS mean_lift
 FROM r
 """
+
+
+BOUGHT_TOGETHER_PRODUCTS_SQL = f"""
+WITH i AS (SELECT DISTINCT order_id, product_id FROM ({CLEAN_ORDER_LINES_SQL}) WHERE product_id IN (SELECT product_id FROM products)),
+b AS (SELECT * FROM i WHERE order_id IN (SELECT order_id FROM i GROUP BY order_id HAVING count(*) > 1)),
+c AS (SELECT product_id, count(*)::HUGEINT AS n FROM b GROUP BY product_id),
+t AS (SELECT count(DISTINCT order_id)::HUGEINT AS n FROM b),
+p AS (SELECT x.product_id, y.product_id AS partner_id, count(*) AS pair_orders FROM b x JOIN b y USING (order_id)
+      WHERE x.product_id <> y.product_id GROUP BY ALL)
+SELECT p.product_id, row_number() OVER (PARTITION BY p.product_id ORDER BY pair_orders DESC, partner_id)::INT AS position,
+       partner_id, pair_orders, ((20000 * pair_orders + a.n) // (2 * a.n)) / 10000 AS confidence,
+       ((20000 * pair_orders * t.n + a.n * z.n) // (2 * a.n * z.n)) / 10000 AS lift
+FROM p JOIN c a ON a.product_id = p.product_id JOIN c z ON z.product_id = p.partner_id, t QUALIFY position <= 5
+"""
+
+
+def bought_together(listed_lines: DataFrame, k: int = 5) -> DataFrame:
+    """Each product's ``k`` most frequent partners with confidence and lift.
+
+    Pairs are counted once per order in one direction and then mirrored; an
+    order yields as many pairs as its own products form, whatever the catalogue.
+    """
+    baskets = basket_sets(listed_lines, "product_id").select("items", F.lit(1).alias("w"))
+    n, counts = baskets.agg(F.count(F.lit(1))).scalar(), item_counts(baskets)
+    pairs = pair_counts(baskets).select(
+        F.inline(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("partner_id"), "pair_count"),
+                         F.struct(F.col("b").alias("product_id"), F.col("a").alias("partner_id"), "pair_count"))))
+    order = Window.partitionBy("product_id").orderBy(F.desc("pair_count"), "partner_id")
+    top = pairs.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
+    whole = lambda c: F.col(c).cast("decimal(38,0)")
+    named = lambda key, count: counts.select(F.col("item").alias(key), F.col("baskets").alias(count))
+    return (top.join(named("product_id", "_a"), "product_id").join(named("partner_id", "_b"), "partner_id")
+            .withColumns({"_chance": (whole("_a") * F.col("_b")).cast("decimal(38,0)"), "_together": (whole("pair_count") * n).cast("decimal(38,0)")})
+            .select("product_id", "position", "partner_id", F.col("pair_count").alias("pair_orders"),
+                    ratio("pair_count", "_a", 4).alias("confidence"),
+                    (F.expr("(20000 * _together + _chance) div (2 * _chance)") / 10000).cast("double").alias("lift")))
+
+
+def bought_together_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often bought with each product, for its page in the shop."""
+    t = ShopTables(spark, data_dir)
+    return bought_together(t.clean_lines.join(t.products.select("product_id"), "product_id", "left_semi"))

@@ -64,3 +64,11 @@ def test_clusters_on_buyers_with_unknown_amounts(spark, odd_dir):
     distance = ((rows[list(clustering.Z)].to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     own = distance[range(len(rows)), means.index.get_indexer(rows["cluster"])]
     assert (own <= distance.min(axis=1) + 1e-9).all()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_bought_together_matches_sql(spark, request, which):
+    from martcraft.plans import basket
+    data_dir = request.getfixturevalue(which)
+    assert_frames_match(basket.bought_together_products(spark, data_dir), duck(data_dir), basket.BOUGHT_TOGETHER_PRODUCTS_SQL,
+                        key=["product_id", "position"])
