@@ -6,6 +6,8 @@ settings the jobs rely on when they are missing (UTC session time zone, AQE).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -31,11 +33,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and lineage-cutting tables.
 
-    Read from ``spark.checkpoint.dir``; the deployment (or a test) sets it.
+    Read from ``spark.checkpoint.dir``, which the deployment sets; a local
+    session without one gets a temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage that all executors share")
+        path = tempfile.mkdtemp(prefix="shared-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
