@@ -21,7 +21,7 @@ from martcraft.llm.tables import read_table, staged
 CENTROIDS = 16
 TRAINING_VECTORS = 20_000
 #: Share of the index that each query visits; sets the recall.
-VISITED = 0.6
+VISITED = 0.7
 NEIGHBOURS = 20
 #: Vectors, about, that meet in one group: of the index and of the queries.
 BLOCK = 2048
