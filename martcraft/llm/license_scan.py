@@ -16,7 +16,8 @@ from martcraft.llm.tables import SEPARATORS, read_table
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 #: A text without any of these holds no license statement.
-GATE = ("licen", "copyright", "copyleft", "spdx", "creativecommons", "creative commons", "public domain")
+GATE = ("licen", "copyright", "copyleft", "spdx", "creativecommons", "creative commons", "public domain",
+        "rights reserved", "gpl", "bsd", "wtfpl")
 
 #: Version numbers as they read once punctuation has become blanks.
 _V1, _V2, _V21, _V3 = "1(?: 0)?", "2(?: 0)?", "2 1", "3(?: 0)?"
@@ -95,6 +96,10 @@ LICENSES = (
                         ("by-nc-nd", "attribution non ?commercial no ?deriv(?:ative)?s"))
     for version, minor in ((1, 0), (2, 0), (2, 5), (3, 0), (4, 0)) for short in (True, False))
 
+#: Licenses whose names are everyday words, such as the German "mit": alone they count only with "license" after them.
+EVERYDAY_NAMES = frozenset(("mit", "mit-0", "isc", "zlib"))
+_OPTIONAL, _REQUIRED = "(?: licen[sc]e)?", " licen[sc]e"
+
 #: What may stand before a license name, strongest evidence first, and the confidence that it gives.
 STATEMENTS = (
     ("spdx licen[sc]e identifier ", 1.0),
@@ -107,7 +112,8 @@ _BASE_SCORE = 0.7
 
 def _rules() -> Column:
     """The rules as one array, in order of priority."""
-    ordered = [(confidence, label, keyword, before + name)
+    alone = lambda label, name: name.replace(_OPTIONAL, _REQUIRED) if label in EVERYDAY_NAMES else name
+    ordered = [(confidence, label, keyword, before + name if before else alone(label, name))
                for before, confidence in STATEMENTS for label, keyword, name in LICENSES]
     return F.array(*[F.struct(F.lit(i).alias("priority"), F.lit(confidence).alias("confidence"),
                               F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
@@ -167,7 +173,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
             .withColumn("_base", F.coalesce(named, F.array().cast("array<string>")))
             .withColumn("n_base", F.coalesce(F.regexp_count("_words", F.lit(base)), F.lit(0)).cast("long")))
     first = F.element_at(F.split("_words", base, 2), 1)
-    last = F.regexp_extract("_words", f"^(.*){base}", 1)
+    last = F.regexp_extract("_words", f"(?s)^(.*){base}", 1)
     labels = F.coalesce(F.array_union("_base", F.col("_found.labels")), F.col("_base"))
     return rows.select(
         key,

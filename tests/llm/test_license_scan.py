@@ -35,6 +35,16 @@ def test_rules_and_containment(spark):
     assert got[2]["score"] == 1.0 and got[4]["score"] == 0.0 and all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_everyday_words_are_no_licenses(spark):
+    got = scan(spark, ["Wir kommen mit dem Zug. Licensed under the Apache License, Version 2.0.", "Licensed under MIT", "released under GPL v3"])
+    assert [got[i]["labels"] for i in range(3)] == ["apache,apache-2.0", "mit", "gpl-3.0"]
+
+
+def test_places_after_unusual_line_ends(spark):
+    row = scan(spark, ["one\u2028two\u0085 three MIT License"])[0]
+    assert (row["n_words"], row["first_word"], row["last_word"]) == (4, 2, 2)
+
+
 def test_many_places_in_a_long_text(spark):
     row = scan(spark, ["Released under the MIT License. " * 3000])[0]
     assert (row["n_base"], row["last_word"], row["labels"]) == (3000, 3 + 5 * 2999, "mit")
