@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -27,26 +28,42 @@ END_ID = 0
 #: How the byte-pair vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's one mark; where a text holds it, it is a single token.
+MARKS = {"<|endoftext|>": 50256}
+
 _encoders: dict[str, tiktoken.Encoding] = {}
 
 
 def encoder(path: str) -> tiktoken.Encoding:
-    """The byte-pair encoder of a rank file, read once per process; marks in a text are ordinary text."""
+    """The byte-pair encoder of a rank file, read once per process."""
     if path not in _encoders:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        _encoders[path] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _encoders[path] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=MARKS)
     return _encoders[path]
 
 
+def token_ids(text: str, ranks: str) -> list[int]:
+    """Token ids of a text.
+
+    A run of a million blanks or more exceeds the fast encoder's split; such a
+    text goes through the slower tokenizer of the same vocabulary.
+    """
+    try:
+        return encoder(ranks).encode(text, allowed_special="all")
+    except ValueError:
+        slower = tokenizers.Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+        return slower.encode(text, add_special_tokens=False).ids
+
+
 def tokenize(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every document and its place in its partition: ``part``, ``at``, ``doc_tokens``, ``ids``."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, at = encoder(ranks).encode_ordinary, TaskContext.get().partitionId(), 0
+        part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 piece = batch.slice(start, 256)
-                ids = [np.array([*encode(t or ""), END_ID], "<u4") for t in piece.column(1).to_pylist()]
+                ids = [np.array([*token_ids(t or "", ranks), END_ID], "<u4") for t in piece.column(1).to_pylist()]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 ends = at + np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(

@@ -7,11 +7,11 @@ from martcraft.llm.packing import pack, rank_file
 
 
 def test_pieces_cover_every_token_once(spark, tokenizer_dir):
-    texts = [None, "", "short", "Zwei drei, vier!\n\n 12 'll <|endoftext|>", "long words here " * 900, "é日本🙂 " * 50] * 3
+    texts = [None, "", "short", "Zwei drei, vier!\n\n 12 'll <|endoftext|>", "long words here " * 900, "é日本🙂 " * 50,
+             "<|endoftext|>  a <|endoftext|", " " * 1_100_000 + "end"] * 2
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     rows = pack(docs, rank_file(tokenizer_dir), window=64).collect()
     model = tokenizers.Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
-    model.encode_special_tokens = True
     pieces, sequences = {}, {}
     for r in rows:
         pieces.setdefault(r["doc_id"], []).append(r)
