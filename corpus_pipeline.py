@@ -32,8 +32,11 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    return _only(docs, simhash.near_duplicates(docs).filter("doc_id = component_id"))
+    """Keep the document with the smallest id of every near-duplicate group, and one of its repeated rows."""
+    first = staged(simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id"), "first-documents")
+    repeated = staged(first.groupBy("doc_id").count().filter("count > 1"), "repeated-ids")
+    single = _only(docs, first.join(repeated, "doc_id", "left_anti"))
+    return single.unionByName(_only(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
