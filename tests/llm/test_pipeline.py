@@ -26,3 +26,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(kept["benchmarks"]) == list(range(21))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in pieces.select("doc_id").collect()} == set(range(21))
+
+
+def test_repeated_rows_stay_once(spark, tmp_path):
+    texts = [(1, "one two three four"), (1, "one two three four"), (2, "five six seven eight nine"), (3, "one two three four")]
+    docs = spark.createDataFrame([(i, t, "aa", "site", len(t), None) for i, t in texts], SCHEMA)
+    kept = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
