@@ -22,21 +22,24 @@ retries read the same partitions instead of re-sampling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from martcraft.session import shared_dir
 
 _POSITION_BITS = 33
 
 
+def _set_checkpoint_dir(spark: SparkSession) -> None:
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def global_rank(df: DataFrame, order: list[str | Column], out_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based rank by ``order`` (which must be unique together)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark))
+    _set_checkpoint_dir(spark)
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
@@ -50,25 +53,37 @@ def global_rank(df: DataFrame, order: list[str | Column], out_col: str = "rank",
             .drop("_pid", "_mid", "_off"))
 
 
-def group_median(df: DataFrame, keys: list[str], value: str, tiebreak: str, out_col: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values when even).
+def group_quantiles(df: DataFrame, keys: list[str], value: str, at: dict[str, float], weight: str | None = None) -> DataFrame:
+    """Exact quantiles of ``value`` per group, linear between neighbouring ranks: ``keys`` and one column per entry of ``at``.
 
-    Rows are ranked globally by (keys, value, tiebreak) with :func:`global_rank`,
-    so a group larger than any task is still split across partitions; each
-    group's first rank and size (one row per group) locate its middle
-    positions, and only the one or two middle rows are averaged.  Null values
-    are ignored; null keys form their own group.
+    Equal values are counted before the shuffle (``weight`` holds the count if
+    they already are), and the distinct ones are range-partitioned, so neither a
+    hot group nor a hot value lands in one task.  Null values are ignored; null
+    keys form their own group.
     """
-    rows = df.select(*keys, value, tiebreak).filter(F.col(value).isNotNull())
-    ranked = global_rank(rows, [*keys, value, tiebreak], out_col="_rank")
-    spans = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    spans = spans.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                         (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).alias("_lo"),
-                         (F.col("_first") + F.floor(F.col("_n") / 2)).alias("_hi"))
-    cond = None
+    spark = df.sparkSession
+    count = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(count.alias("_n"))
+    _set_checkpoint_dir(spark)
+    ranged = (counted.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys, value)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_pid").agg(F.sum("_n").alias("_held"))
+               .select("_pid", F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_off")))
+    running = F.sum("_n").over(Window.partitionBy("_pid").orderBy(*keys, value))
+    ranked = (ranged.withColumn("_end", running).join(F.broadcast(offsets), "_pid")
+              .select(*keys, value, "_n", (F.col("_off") + F.col("_end")).alias("_end")))
+    spans = ranked.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
+        F.min(F.col("_end") - F.col("_n")).alias("_start"), F.sum("_n").alias("_size"))
+    same_group = F.lit(True)
     for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = c if cond is None else cond & c
-    middle = ranked.join(spans, cond, "inner").filter(
-        (F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-    return middle.groupBy(*keys).agg(F.avg(value).alias(out_col))
+        same_group = same_group & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    placed = ranked.join(spans, same_group).withColumn("_at", F.col("_end") - F.col("_start"))
+    holds = lambda rank: (rank < F.col("_at")) & (rank >= F.col("_at") - F.col("_n"))
+    position = lambda q: (F.col("_size") - 1) * F.lit(q)
+    ends = placed.groupBy(*keys).agg(F.first("_size").alias("_size"), *[
+        F.max(F.when(holds(side(position(q))), F.col(value))).alias(f"_{name}_{label}")
+        for name, q in at.items() for label, side in (("low", F.floor), ("high", F.ceil))])
+    part = lambda q: (position(q) - F.floor(position(q))).cast("decimal(10,9)")
+    return ends.select(*keys, *[
+        (F.col(f"_{name}_low") + (F.col(f"_{name}_high") - F.col(f"_{name}_low")) * part(q)).alias(name) for name, q in at.items()])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.functions.columns import ratio, mean, pct, round_half_up
-from martcraft.operators.ranking import group_median
+from martcraft.operators.ranking import group_quantiles
 from martcraft.operators.shares import top_k, with_share
 from martcraft.plans.cleaning import (CLEAN_ORDER_LINES_SQL, CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL,
                                       CLEAN_SHOPPERS_SQL)
@@ -58,7 +58,7 @@ FROM {_CO} o LEFT JOIN ({CLEAN_SHOPPERS_SQL}) u ON u.user_id = o.user_id GROUP B
 def level_order_spending_mart(clean_orders: DataFrame, clean_users: DataFrame) -> DataFrame:
     """Per membership level (null for unknown users): orders and paid-amount mean, median, sum.
 
-    The median is exact and distributed (:func:`group_median`): a level holding
+    The median is exact and distributed (:func:`group_quantiles`): a level holding
     most of the order book is ranked across many tasks instead of one.
     """
     j = clean_orders.select("order_id", "user_id", "actual_amount").join(
@@ -66,7 +66,7 @@ def level_order_spending_mart(clean_orders: DataFrame, clean_users: DataFrame) -
     g = j.groupBy("membership_level").agg(
         F.count(F.lit(1)).alias("orders"), mean("actual_amount", 2).alias("mean_paid"),
         round_half_up(F.sum("actual_amount"), 2).alias("total_paid"))
-    med = group_median(j, ["membership_level"], "actual_amount", "order_id", "_median")
+    med = group_quantiles(j, ["membership_level"], "actual_amount", {"_median": 0.5})
     g = g.join(med.withColumnRenamed("membership_level", "_lvl"),
                g["membership_level"].eqNullSafe(F.col("_lvl")), "left").drop("_lvl")
     g = g.withColumn("median_paid", round_half_up(F.col("_median").cast("decimal(30,10)"), 2)).drop("_median")

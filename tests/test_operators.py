@@ -55,15 +55,16 @@ def test_exponential_levels(spark):
     assert [r["is_last"] for r in got] == [False, False, False, True]
 
 
-def test_group_median_exact_with_hot_and_null_groups(spark):
-    from martcraft.operators.ranking import group_median
+def test_group_quantiles_exact_with_hot_and_null_groups(spark):
+    from martcraft.operators.ranking import group_quantiles
     rows = [(None if i % 7 == 0 else ("hot" if i % 3 else f"g{i % 4}"), float((i * 37) % 101) if i % 11 else None, i)
             for i in range(2000)]
     df = spark.createDataFrame(rows, "k string, v double, id long")
-    got = {r["k"]: r["median"] for r in group_median(df, ["k"], "v", "id").collect()}
+    got = {r["k"]: r for r in group_quantiles(df, ["k"], "v", {"q1": 0.25, "median": 0.5}).collect()}
     pdf = pd.DataFrame(rows, columns=["k", "v", "id"])
-    want = pdf.dropna(subset=["v"]).groupby("k", dropna=False)["v"].median()
+    groups = pdf.dropna(subset=["v"]).groupby("k", dropna=False)["v"]
+    want, lower = groups.median(), groups.quantile(0.25)
     assert len(got) == len(want)
     for k, v in want.items():
         key = None if (isinstance(k, float) and pd.isna(k)) else k
-        assert abs(got[key] - v) < 1e-12
+        assert abs(got[key]["median"] - v) < 1e-12 and abs(got[key]["q1"] - lower[k]) < 1e-12
