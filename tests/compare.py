@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("shoppers", "products", "shop_orders", "order_lines", "reviews", "rating_events", "incoming_orders",
-          "incoming_order_lines")
+          "incoming_order_lines", "incoming_shoppers", "incoming_products", "incoming_reviews")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
