@@ -273,3 +273,35 @@ def approx_paid_quantiles_mart(orders: DataFrame, accuracy: int = 10000) -> Data
 
 def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_paid_quantiles_mart(ShopTables(spark, data_dir).orders)
+
+
+MONTHLY_ORDER_GROWTH_SQL = """
+WITH m AS (SELECT date_trunc('month', order_date) AS month, count(*)::DOUBLE AS n FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1),
+c AS (SELECT month, 100 * (n / lag(n) OVER (ORDER BY month) - 1) AS change FROM m)
+SELECT count(*) AS months, avg(change) AS mean_change_pct, max(change) AS max_change_pct,
+       (SELECT strftime(month, '%Y-%m') FROM c WHERE change IS NOT NULL ORDER BY change DESC, month LIMIT 1) AS max_change_month,
+       min(change) AS min_change_pct,
+       (SELECT strftime(month, '%Y-%m') FROM c WHERE change IS NOT NULL ORDER BY change, month LIMIT 1) AS min_change_month
+FROM c HAVING count(*) > 0
+"""
+
+
+def order_growth_mart(orders: DataFrame) -> DataFrame:
+    """One row: mean month-over-month change of the order count, and the months of strongest growth and decline.
+
+    Each month is compared with the previous month present; of equal changes the earlier month counts.
+    """
+    monthly = (orders.filter(F.col("order_date").isNotNull()).groupBy(month_str("order_date").alias("month"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    change = 100 * (F.col("n") / F.lag("n").over(Window.orderBy("month")) - 1)  # a row per month
+    months = monthly.select("month", change.alias("change"), F.row_number().over(Window.orderBy("month")).alias("number"))
+    known = F.col("change").isNotNull()
+    return months.agg(
+        F.count(F.lit(1)).alias("months"), F.avg("change").alias("mean_change_pct"), F.max("change").alias("max_change_pct"),
+        F.max_by("month", F.when(known, F.struct("change", -F.col("number")))).alias("max_change_month"),
+        F.min("change").alias("min_change_pct"),
+        F.min_by("month", F.when(known, F.struct("change", "number"))).alias("min_change_month")).filter("months > 0")
+
+
+def monthly_order_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_growth_mart(ShopTables(spark, data_dir).orders)
