@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+#: CSV text that reads back unchanged: doubled quotes and blanks kept; null is an empty field, empty text a quoted one.
+CSV_TEXT = {"encoding": "UTF-8", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write (replacing any earlier content at ``path``) as Parquet."""
     writer = df.write.mode("overwrite")
@@ -16,7 +20,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write (replacing) as headered UTF-8 CSV; one part file per task."""
-    writer = df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    writer = df.write.mode("overwrite").options(**CSV_TEXT).option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
