@@ -33,6 +33,10 @@ RATINGS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+#: The ids of all events are kept, so the state lies on disk instead of in memory.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def reject_reason(rating) -> F.Column:
     return (F.when(rating.isNull(), F.lit("null_rating"))
@@ -83,9 +87,14 @@ def run_rating_stream(spark: SparkSession, source_dir: str, state_root: str, sou
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source_dir).dropDuplicates(["event_id"])
     root = state_root.rstrip("/")
-    query = (events.writeStream.foreachBatch(make_batch_writer(f"{root}/ratings", f"{root}/quarantine"))
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, ROCKSDB)  # a query keeps the settings that it was started with
+    try:
+        query = (events.writeStream.foreachBatch(make_batch_writer(f"{root}/ratings", f"{root}/quarantine"))
+                 .option("checkpointLocation", f"{root}/checkpoint")
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     if not query.awaitTermination(timeout_s) and timeout_s is not None:
         query.stop()
         raise TimeoutError(f"the rating stream did not finish within {timeout_s} seconds")
