@@ -2,7 +2,8 @@
 
 A line is boilerplate on a site if more than ``max_ratio`` of the site's pages
 hold it: menus, cookie notices and footers repeat within their own site even
-where they are rare in the whole corpus.
+where they are rare in the whole corpus.  Copies of a page count as one page, so
+that a page copied often doesn't turn its own text into boilerplate.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from martcraft.llm.tables import read_table, staged
 
 #: Share of a site's pages above which a line is boilerplate.
 MAX_RATIO = 0.08
-#: Pages that must hold a line before its share counts; small sites have too few pages to judge by.
+#: Different pages that must hold a line before its share counts; small sites have too few pages to judge by.
 MIN_PAGES = 5
 
 
@@ -28,9 +29,10 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     A site's array holds fewer than (its mean lines per page / ``max_ratio``)
     entries, however many pages the site has.
     """
-    pages = docs.select(F.col(site).alias("_site"), F.col(text).alias("_text"))
+    keys = F.array_distinct(F.transform(F.split(F.col(text), "\n"), _key))
+    pages = staged(docs.select(F.col(site).alias("_site"), keys.alias("_lines")).distinct(), "distinct-pages")
     totals = staged(pages.groupBy("_site").agg(F.count(F.lit(1)).alias("_pages")), "site-pages")
-    lines = pages.select("_site", F.explode(F.array_distinct(F.transform(F.split("_text", "\n"), _key))).alias("_line"))
+    lines = pages.select("_site", F.explode("_lines").alias("_line"))
     blank = F.xxhash64(F.lit(""))
     held = (lines.filter(F.col("_line") != blank).groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_holding"))
             .filter(F.col("_holding") >= min_pages))
@@ -45,9 +47,9 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", text: str = "text"
     """Drop every occurrence of a site's boilerplate lines from its pages; add ``lines_removed``.
 
     Lines are compared without leading and trailing blanks; a line repeated in
-    one page counts once.  Pages without a site form one site of their own.
-    Null texts stay null, blank lines always stay, and a page made of
-    boilerplate alone keeps its row with an empty text.
+    one page counts once, and so do pages with the same lines.  Pages without a
+    site form one site of their own.  Null texts stay null, blank lines always
+    stay, and a page made of boilerplate alone keeps its row with an empty text.
     """
     found = staged(boilerplate_lines(docs, site, text, max_ratio, min_pages), "boilerplate")
     rows = docs.select(F.struct("*").alias("row"), F.col(site).alias("_at"), F.col(text).alias("_text"))

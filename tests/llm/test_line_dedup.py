@@ -21,17 +21,24 @@ def test_share_counts_pages_not_occurrences(spark):
 
 
 def test_nulls_blank_lines_and_pages_of_boilerplate_alone(spark):
-    rows = [(i, None, MENU) for i in range(6)] + [(10, None, None), (11, None, ""), (12, None, f"\n\n{MENU}\n")]
+    rows = [(i, None, f"{MENU}\npage {i}" if i else MENU) for i in range(6)] + [(10, None, None), (11, None, ""), (12, None, f"\n\n{MENU}\n")]
     got = cleaned(spark, rows)
     assert got[0]["text"] == "" and got[10]["text"] is None and got[11]["text"] == "" and got[12]["text"] == "\n\n"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "a story\nin three\nlines"
+    rows = [(i, "a", f"{MENU}\n{page}" if i % 3 == 0 else f"{MENU}\nother {i}") for i in range(60)]
+    got = cleaned(spark, rows)
+    assert {got[i]["text"] for i in range(0, 60, 3)} == {page} and got[1]["text"] == "other 1"
+
+
 def test_small_site_is_left_alone_and_empty_table_works(spark):
     assert cleaned(spark, [(1, "a", "same"), (2, "a", "same")])[1]["text"] == "same"
     assert cleaned(spark, []) == {}
 
 
 def test_clashing_columns_survive(spark):
-    rows = [(i, "a", MENU, "kept", 7, 3) for i in range(6)]
+    rows = [(i, "a", MENU if i == 2 else f"{MENU}\npage {i}", "kept", 7, 3) for i in range(6)]
     got = cleaned(spark, rows, "doc_id long, source string, text string, _boilerplate string, _site int, row int")
     assert got[2]["_boilerplate"] == "kept" and got[2]["_site"] == 7 and got[2]["row"] == 3 and got[2]["text"] == ""
