@@ -1,35 +1,49 @@
-"""Benchmark passages in training documents, found by spaced-seed hashing.
+"""Benchmark passages in training documents, found by runs of equal words.
 
-A seed looks at a span of words through fixed masks that skip some positions,
-so a passage is still found after words in it were replaced.  Benchmark items
-are hashed at every word and documents at every ``STRIDE``-th: any passage of
-``SPAN + STRIDE - 1`` words therefore covers a hashed span.  Hits only propose
-an alignment; comparing the aligned words decides.
+A passage counts if enough words of a window agree with the item, so words in
+it may have been replaced.  Replaced words leave runs of equal words between
+them: documents and items are hashed at every word by short seeds, and an
+alignment on which as many seeds agree as any acceptable window must keep is
+compared word by word.  No acceptable passage is missed, wherever it stands.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from martcraft.llm.tables import lower_words, read_table, staged
 
-#: Words that a seed spans, and the masks: each skips every third word at another phase.
-SPAN = 12
-MASKS = ("110110110110", "101101101101", "011011011011")
-#: Documents are hashed at every STRIDE-th word.
-STRIDE = 4
-#: Words of an aligned window, and the share of them that must agree.
-WINDOW = SPAN + STRIDE - 1
+#: Words of an aligned window, and the share of them that must agree.  Shorter items are one window.
+WINDOW = 15
 MIN_AGREEMENT = 0.8
+#: Seeds: the words that each looks at, counted from its first.
+RUN, PAIR, WORD, GAP = (0, 1, 2), (0, 1), (0,), (0, 1, 3, 4)
+
+
+def _plan(words: int) -> dict[tuple[int, ...], int]:
+    """Seeds for items of so many words, and how many must agree on one alignment.
+
+    Every replaced word spoils at most three runs of three words.  Items of one
+    or two words have no such run, and five words with the middle one replaced
+    keep none.
+    """
+    if words < 3:
+        return {PAIR if words == 2 else WORD: 1}
+    replaced = words - math.ceil(MIN_AGREEMENT * words)
+    kept = words - 2 - 3 * replaced
+    return {RUN: kept} if kept > 0 else {RUN: 1, GAP: 1}
 
 
-def _seeds(codes: Column, step: int) -> Column:
-    """Array of (start, mask, hash) for the spans that begin at every ``step``-th word."""
-    starts = F.when(F.size(codes) >= SPAN, F.sequence(F.lit(1), F.size(codes) - SPAN + 1, F.lit(step)))
-    return F.flatten(F.transform(starts, lambda at: F.array(*[
-        F.struct(at.alias("at"), F.xxhash64(F.lit(number), *[
-            F.get(codes, at + offset - 1) for offset, kept in enumerate(mask) if kept == "1"]).alias("seed"))
-        for number, mask in enumerate(MASKS)])))
+PLANS = {words: _plan(words) for words in range(1, WINDOW + 1)}
+SEEDS = (RUN, PAIR, WORD, GAP)
+
+
+def _seeds(codes: Column, seed: tuple[int, ...]) -> Column:
+    """The seed's hash at every word where it fits; the array index is the word's number."""
+    hashes = F.transform(codes, lambda code, at: F.xxhash64(F.lit(SEEDS.index(seed)), code, *[F.get(codes, at + i) for i in seed[1:]]))
+    return F.slice(hashes, 1, F.greatest(F.size(codes) - seed[-1], F.lit(0)))
 
 
 def _coded(table: DataFrame, key: str, text: str, name: str) -> DataFrame:
@@ -46,30 +60,48 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     ``item_words``.  Words are compared in lower case without punctuation.  Items
     of fewer than ``WINDOW`` words, and null or empty texts, match nothing.
     """
-    items = staged(_coded(benchmark, item, item_text, "_item").filter(F.size("codes") >= WINDOW), "benchmark-items")
-    targets = staged(items.select("_item", F.explode(_seeds(F.col("codes"), 1)).alias("hit"))
-                     .select("_item", F.col("hit.at").alias("_item_at"), F.col("hit.seed").alias("seed")), "benchmark-seeds")
+    items = staged(_coded(benchmark, item, item_text, "_item").filter(F.size("codes") >= WINDOW)
+                   .withColumn("window", F.least(F.size("codes"), F.lit(WINDOW))), "benchmark-items")
+    used = {row["window"] for row in items.select("window").distinct().collect()}  # at most WINDOW numbers
+    seeds = [seed for seed in SEEDS if any(seed in PLANS[window] for window in used)] or [RUN]
+    needed = lambda seed: F.coalesce(*[F.when(F.col("window") == window, plan[seed])
+                                       for window, plan in PLANS.items() if seed in plan])
+    own = F.concat(*[F.when(needed(seed).isNotNull(), F.transform(_seeds(F.col("codes"), seed), lambda code, at: F.struct(
+        at.alias("at"), code.alias("seed"), needed(seed).alias("needed")))).otherwise(F.array()) for seed in seeds])
+    targets = staged(items.select("_item", F.explode(own).alias("hit"))
+                     .select("_item", F.col("hit.at").alias("_item_at"), "hit.seed", "hit.needed"), "benchmark-seeds")
     words = _coded(docs, key, text, "_doc")
-    probes = words.select("_doc", F.explode(_seeds(F.col("codes"), STRIDE)).alias("hit"))
-    hits = staged(probes.select("_doc", F.col("hit.at").alias("_at"), F.col("hit.seed").alias("seed"))
-                  .join(targets, "seed")
-                  .select("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("shift")).distinct(), "seed-hits")
+    probes = None
+    for seed in seeds:
+        part = words.select("_doc", F.posexplode(_seeds(F.col("codes"), seed)).alias("_at", "seed"))
+        probes = part if probes is None else probes.unionByName(part)
+    hits = (probes.join(targets, "seed").groupBy("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("shift"))
+            .agg(F.count(F.lit(1)).alias("agreeing"), F.min("needed").alias("needed"))
+            .filter("agreeing >= needed"))
+    shifts = staged(hits.groupBy("_doc", "_item").agg(F.collect_set("shift").alias("shifts")), "seed-hits")
 
-    found = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")).join(hits, "_doc")
-    found = found.select("_doc", "_item", "shift",
+    found = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")).join(shifts, "_doc")
+    found = found.select("_doc", "_item", "shifts",
                          F.transform(lower_words(F.col("_text")), lambda word: F.xxhash64(word)).alias("_words"))
-    aligned = found.join(items, "_item").withColumn("_from", F.greatest(F.lit(0), F.col("shift")))
-    skipped = F.col("_from") - F.col("shift")
-    length = F.least(F.size("_words") - F.col("_from"), F.size("codes") - skipped)
-    agree = F.zip_with(F.slice("_words", F.col("_from") + 1, length), F.slice("codes", skipped + 1, length),
-                       lambda ours, theirs: (ours == theirs).cast("int"))
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda acc, flag: acc + flag)
-    windows = F.when(F.size("_agree") >= WINDOW, F.sequence(F.lit(1), F.size("_agree") - WINDOW + 1))
-    checked = (aligned.withColumn("_agree", agree)
-               .filter(F.exists(windows, lambda at: total(F.slice("_agree", at, WINDOW)) >= MIN_AGREEMENT * WINDOW)))
-    best = checked.groupBy("_doc", "_item").agg(F.max(F.struct(
-        total(F.col("_agree")).alias("matched"), (-F.col("shift")).alias("back"),
-        F.size("codes").alias("item_words"))).alias("best"))
+
+    def agreement(shift: Column) -> Column:
+        start = F.greatest(F.lit(0), shift)
+        length = F.least(F.size("_words") - start, F.size("codes") - (start - shift))
+        return F.struct((-shift).alias("back"), F.zip_with(
+            F.slice("_words", start + 1, length), F.slice("codes", start - shift + 1, length),
+            lambda ours, theirs: (ours == theirs).cast("int")).alias("flags"))
+
+    def passes(flags: Column) -> Column:
+        starts = F.when(F.size(flags) >= F.col("window"), F.sequence(F.lit(1), F.size(flags) - F.col("window") + 1))
+        return F.exists(starts, lambda at: total(F.slice(flags, at, F.col("window"))) >= MIN_AGREEMENT * F.col("window"))
+
+    aligned = found.join(items, "_item").withColumn("_aligned", F.transform("shifts", agreement))
+    accepted = F.filter("_aligned", lambda one: passes(one["flags"]))
+    checked = aligned.select("_doc", "_item", F.size("codes").alias("item_words"), F.array_max(F.transform(
+        accepted, lambda one: F.struct(total(one["flags"]).alias("matched"), one["back"].alias("back")))).alias("one"))
+    best = (checked.filter(F.col("one").isNotNull()).groupBy("_doc", "_item")
+            .agg(F.max(F.struct("one.matched", "one.back", "item_words")).alias("best")))
     return best.select(F.col("_doc").alias(key), F.col("_item").alias(item), (-F.col("best.back")).alias("first_word"),
                        F.col("best.matched").alias("matched_words"), F.col("best.item_words").alias("item_words"))
 

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from martcraft.llm.decontaminate import WINDOW, contaminated
 
@@ -32,10 +33,22 @@ def test_passages_at_every_offset_with_replaced_words(spark):
     assert got[(2, 2)]["first_word"] == 2 and got[(2, 2)]["matched_words"] == got[(2, 2)]["item_words"] == WINDOW + 10
 
 
+def test_every_choice_of_replaced_words_is_found(spark):
+    items = {n: [f"i{n}x{at}" for at in range(n)] for n in (15, 20)}
+    docs = []
+    for n, item in items.items():
+        for replaced in combinations(range(n), 3):
+            passage = ["changed" if at in replaced else w for at, w in enumerate(item)]
+            docs.append((len(docs) * 100 + n, " ".join(prose(len(docs) % 7) + passage + prose(5))))
+    got = found(spark, docs, [(n, " ".join(item)) for n, item in items.items()])
+    assert set(got) == {(doc, doc % 100) for doc, _ in docs}
+
+
 def test_scattered_words_are_no_passage(spark):
     item = prose(40)
-    near = [w if i % 3 else "other" for i, w in enumerate(item)]  # agrees with a mask everywhere, but in two words of three only
-    assert found(spark, [(1, " ".join(near))], [(1, " ".join(item))]) == {}
+    near = [w if i % 3 else "other" for i, w in enumerate(item)]  # agrees in two words of three
+    runs = [w if i % 7 < 4 else "other" for i, w in enumerate(item)]  # has many seeds, but agrees in four words of seven
+    assert found(spark, [(1, " ".join(near)), (2, " ".join(runs))], [(1, " ".join(item))]) == {}
 
 
 def test_nulls_short_texts_repeats_and_empty_tables(spark):
