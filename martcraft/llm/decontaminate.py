@@ -58,9 +58,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     Columns: ``key``, ``item``, ``first_word`` (where the item's first word
     would stand in the document, from 0), ``matched_words`` of the alignment and
     ``item_words``.  Words are compared in lower case without punctuation.  Items
-    of fewer than ``WINDOW`` words, and null or empty texts, match nothing.
+    of fewer than five words must stand in the document unchanged.  Null, empty
+    and wordless texts match nothing.
     """
-    items = staged(_coded(benchmark, item, item_text, "_item").filter(F.size("codes") >= WINDOW)
+    items = staged(_coded(benchmark, item, item_text, "_item").filter(F.size("codes") > 0)
                    .withColumn("window", F.least(F.size("codes"), F.lit(WINDOW))), "benchmark-items")
     used = {row["window"] for row in items.select("window").distinct().collect()}  # at most WINDOW numbers
     seeds = [seed for seed in SEEDS if any(seed in PLANS[window] for window in used)] or [RUN]

@@ -34,16 +34,23 @@ def test_passages_at_every_offset_with_replaced_words(spark):
 
 
 def test_every_choice_of_replaced_words_is_found(spark):
-    items = {n: [f"i{n}x{at}" for at in range(n)] for n in (15, 20)}
+    items = {n: [f"i{n}x{at}" for at in range(n)] for n in (5, 6, 9, 10, 12, 14, 15, 20)}
     docs = []
     for n, item in items.items():
-        for replaced in combinations(range(n), 3):
+        for replaced in combinations(range(n), {5: 1, 6: 1, 9: 1, 15: 3, 20: 3}.get(n, 2)):
             passage = ["changed" if at in replaced else w for at, w in enumerate(item)]
             docs.append((len(docs) * 100 + n, " ".join(prose(len(docs) % 7) + passage + prose(5))))
     got = found(spark, docs, [(n, " ".join(item)) for n, item in items.items()])
     assert set(got) == {(doc, doc % 100) for doc, _ in docs}
 
 
+def test_short_items_are_found_unchanged(spark):
+    items = [(n, " ".join(f"s{n}x{at}" for at in range(n))) for n in range(1, 15)]
+    docs = [(n, " ".join(prose(n) + [text.upper()] + prose(30))) for n, text in items] + [(90, "s4x0 s4x1 other s4x3 s2x0 s3x0 s3x1")]
+    got = found(spark, docs, items)
+    assert {k: (r["first_word"], r["matched_words"], r["item_words"]) for k, r in got.items()} == {(n, n): (n, n, n) for n, _ in items}
+
+
 def test_scattered_words_are_no_passage(spark):
     item = prose(40)
     near = [w if i % 3 else "other" for i, w in enumerate(item)]  # agrees in two words of three
@@ -54,5 +61,5 @@ def test_scattered_words_are_no_passage(spark):
 def test_nulls_short_texts_repeats_and_empty_tables(spark):
     item = " ".join(prose(20))
     docs, items = [(1, None), (2, ""), (3, "w1 w2"), (4, item), (4, item)], [(1, item), (1, item), (2, None), (3, ""), (4, "w1 w2")]
-    assert set(found(spark, docs, items)) == {(4, 1)}
+    assert set(found(spark, docs, items)) == {(4, 1), (3, 4)}
     assert found(spark, [], items) == {} and found(spark, docs, []) == {}
