@@ -1,9 +1,9 @@
 """License detection by ordered signature rules.
 
-A keyword prefilter picks the few texts worth scanning.  On those, signature
-rules built from the table of licenses below find places in the text; a place
-that lies inside a longer one, or that a stronger rule also claims, is
-suppressed.  Everything happens inside a row, so nothing is shuffled.
+Each rule names a keyword that all its statements hold, and runs only on texts
+with that keyword.  The rules, built from the tables below, find places in the
+text; a place that lies inside a longer one, or that a stronger rule also
+claims, is suppressed.  Everything happens inside a row, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from martcraft.llm.tables import SEPARATORS, read_table
 #: Phrases that always count, and their labels.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: A text without any of these holds no license statement.
-GATE = ("licen", "copyright", "copyleft", "spdx", "creativecommons", "creative commons", "public domain",
-        "rights reserved", "gpl", "bsd", "wtfpl")
-
 #: Version numbers as they read once punctuation has become blanks.
 _V1, _V2, _V21, _V3 = "1(?: 0)?", "2(?: 0)?", "2 1", "3(?: 0)?"
 _GNU = "(?:gnu )?"
@@ -26,26 +22,26 @@ _VERSION = "(?: licen[sc]e)?(?: version| v)? ?"
 
 #: Licenses: label, a word that each of its statements holds, and its name as a pattern over lower-case words.
 LICENSES = (
-    ("gpl-1.0", "general", f"{_GNU}general public{_VERSION}{_V1}"),
-    ("gpl-2.0", "general", f"{_GNU}general public{_VERSION}{_V2}"),
-    ("gpl-3.0", "general", f"{_GNU}general public{_VERSION}{_V3}"),
+    ("gpl-1.0", "general public", f"{_GNU}general public{_VERSION}{_V1}"),
+    ("gpl-2.0", "general public", f"{_GNU}general public{_VERSION}{_V2}"),
+    ("gpl-3.0", "general public", f"{_GNU}general public{_VERSION}{_V3}"),
     ("gpl-2.0", "gpl", f"{_GNU}gpl ?v?{_V2}"),
     ("gpl-3.0", "gpl", f"{_GNU}gpl ?v?{_V3}"),
-    ("lgpl-2.0", "general", f"{_GNU}(?:library|lesser) general public{_VERSION}{_V2}"),
-    ("lgpl-2.1", "general", f"{_GNU}lesser general public{_VERSION}{_V21}"),
-    ("lgpl-3.0", "general", f"{_GNU}lesser general public{_VERSION}{_V3}"),
+    ("lgpl-2.0", "general public", f"{_GNU}(?:library|lesser) general public{_VERSION}{_V2}"),
+    ("lgpl-2.1", "general public", f"{_GNU}lesser general public{_VERSION}{_V21}"),
+    ("lgpl-3.0", "general public", f"{_GNU}lesser general public{_VERSION}{_V3}"),
     ("lgpl-2.1", "lgpl", f"lgpl ?v?{_V21}"),
     ("lgpl-3.0", "lgpl", f"lgpl ?v?{_V3}"),
     ("agpl-3.0", "affero", f"{_GNU}affero general public{_VERSION}{_V3}"),
     ("agpl-3.0", "agpl", f"agpl ?v?{_V3}"),
-    ("gfdl-1.2", "documentation", f"{_GNU}free documentation{_VERSION}1 2"),
-    ("gfdl-1.3", "documentation", f"{_GNU}free documentation{_VERSION}1 3"),
+    ("gfdl-1.2", "free documentation", f"{_GNU}free documentation{_VERSION}1 2"),
+    ("gfdl-1.3", "free documentation", f"{_GNU}free documentation{_VERSION}1 3"),
     ("apache-1.1", "apache", f"apache(?: software)?{_VERSION}1 1"),
     ("apache-2.0", "apache", f"apache(?: software)?{_VERSION}{_V2}"),
-    ("mit", "mit", "mit(?: x11)?(?: licen[sc]e)?"),
+    ("mit", " mit ", "mit(?: x11)?(?: licen[sc]e)?"),
     ("mit", "expat", "expat(?: licen[sc]e)?"),
-    ("mit-0", "mit", "mit (?:no attribution|0)(?: licen[sc]e)?"),
-    ("isc", "isc", "isc(?: licen[sc]e)?"),
+    ("mit-0", " mit ", "mit (?:no attribution|0)(?: licen[sc]e)?"),
+    ("isc", " isc ", "isc(?: licen[sc]e)?"),
     ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: licen[sc]e)?"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", "(?:original bsd|old bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)?"),
@@ -56,38 +52,39 @@ LICENSES = (
     ("epl-1.0", "eclipse", f"eclipse public{_VERSION}{_V1}"),
     ("epl-2.0", "eclipse", f"eclipse public{_VERSION}{_V2}"),
     ("edl-1.0", "eclipse", f"eclipse distribution{_VERSION}{_V1}"),
-    ("cddl-1.0", "distribution", f"common development and distribution{_VERSION}{_V1}"),
-    ("cddl-1.1", "distribution", f"common development and distribution{_VERSION}1 1"),
-    ("cpl-1.0", "common", f"common public{_VERSION}{_V1}"),
+    ("cddl-1.0", "common development", f"common development and distribution{_VERSION}{_V1}"),
+    ("cddl-1.1", "common development", f"common development and distribution{_VERSION}1 1"),
+    ("cpl-1.0", "common public", f"common public{_VERSION}{_V1}"),
     ("artistic-1.0", "artistic", f"artistic{_VERSION}{_V1}"),
     ("artistic-2.0", "artistic", f"artistic{_VERSION}{_V2}"),
     ("bsl-1.0", "boost", f"boost software{_VERSION}{_V1}"),
-    ("busl-1.1", "business", f"business source{_VERSION}1 1"),
-    ("eupl-1.1", "european", f"european union public{_VERSION}1 1"),
-    ("eupl-1.2", "european", f"european union public{_VERSION}1 2"),
-    ("ms-pl", "microsoft", "microsoft public(?: licen[sc]e)?"),
-    ("ms-rl", "microsoft", "microsoft reciprocal(?: licen[sc]e)?"),
-    ("ofl-1.1", "font", f"(?:sil )?open font{_VERSION}1 1"),
-    ("osl-3.0", "open", f"open software{_VERSION}{_V3}"),
-    ("afl-3.0", "academic", f"academic free{_VERSION}{_V3}"),
+    ("busl-1.1", "business source", f"business source{_VERSION}1 1"),
+    ("eupl-1.1", "european union", f"european union public{_VERSION}1 1"),
+    ("eupl-1.2", "european union", f"european union public{_VERSION}1 2"),
+    ("ms-pl", "microsoft ", "microsoft public(?: licen[sc]e)?"),
+    ("ms-rl", "microsoft ", "microsoft reciprocal(?: licen[sc]e)?"),
+    ("ofl-1.1", "open font", f"(?:sil )?open font{_VERSION}1 1"),
+    ("osl-3.0", "open software", f"open software{_VERSION}{_V3}"),
+    ("afl-3.0", "academic free", f"academic free{_VERSION}{_V3}"),
     ("zlib", "zlib", "zlib(?: libpng)?(?: licen[sc]e)?"),
     ("postgresql", "postgresql", "postgresql licen[sc]e"),
-    ("psf-2.0", "python", f"python software foundation{_VERSION}{_V2}"),
+    ("psf-2.0", "python software", f"python software foundation{_VERSION}{_V2}"),
     ("php-3.01", "php", f"php{_VERSION}3 01"),
     ("ruby", "ruby", "ruby licen[sc]e"),
     ("openssl", "openssl", "openssl licen[sc]e"),
     ("ncsa", "illinois", "university of illinois ncsa open source(?: licen[sc]e)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
-    ("upl-1.0", "universal", f"universal permissive{_VERSION}{_V1}"),
-    ("odbl-1.0", "database", f"open database{_VERSION}{_V1}"),
-    ("odc-by-1.0", "attribution", f"open data commons attribution{_VERSION}{_V1}"),
-    ("pddl-1.0", "dedication", f"public domain dedication and{_VERSION}{_V1}"),
-    ("cc0-1.0", "cc0", f"(?:cc0|creative commons zero)(?: {_V1})?(?: universal)?"),
-    ("public-domain", "domain", "public domain"),
-    ("all-rights-reserved", "reserved", "all rights reserved"),
+    ("upl-1.0", "universal permissive", f"universal permissive{_VERSION}{_V1}"),
+    ("odbl-1.0", "open database", f"open database{_VERSION}{_V1}"),
+    ("odc-by-1.0", "open data commons", f"open data commons attribution{_VERSION}{_V1}"),
+    ("pddl-1.0", "domain dedication", f"public domain dedication and{_VERSION}{_V1}"),
+    ("cc0-1.0", "cc0", f"cc0(?: {_V1})?(?: universal)?"),
+    ("cc0-1.0", "creative commons", f"creative commons zero(?: {_V1})?(?: universal)?"),
+    ("public-domain", "public domain", "public domain"),
+    ("all-rights-reserved", "rights reserved", "all rights reserved"),
 ) + tuple(  # the Creative Commons family: four sets of conditions in five versions
-    (f"cc-{code}-{version}.{minor}", "cc" if short else "commons",
+    (f"cc-{code}-{version}.{minor}", " cc " if short else "creative commons",
      (f"cc {code.replace('-', ' ')}" if short else f"creative commons {words}")
      + f"(?: licen[sc]e)?(?: version)? {version} {minor}")
     for code, words in (("by", "attribution"), ("by-sa", "attribution share ?alike"),
@@ -110,15 +107,22 @@ STATEMENTS = (
 _BASE_SCORE = 0.7
 
 
-def _rules() -> Column:
-    """The rules as one array, in order of priority."""
+def rules() -> list[tuple[float, str, str, str]]:
+    """Confidence, label, keyword and pattern of each rule, in order of priority."""
     alone = lambda label, name: name.replace(_OPTIONAL, _REQUIRED) if label in EVERYDAY_NAMES else name
-    ordered = [(confidence, label, keyword, before + name if before else alone(label, name))
-               for before, confidence in STATEMENTS for label, keyword, name in LICENSES]
-    return F.array(*[F.struct(F.lit(i).alias("priority"), F.lit(confidence).alias("confidence"),
-                              F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
-                              F.lit(f"(?<= ){pattern}(?= )").alias("pattern"))
-                     for i, (confidence, label, keyword, pattern) in enumerate(ordered)])
+    named = [(confidence, label, keyword, before + name if before else alone(label, name))
+             for before, confidence in STATEMENTS for label, keyword, name in LICENSES]
+    return named
+
+
+def _keyword_groups() -> Column:
+    """The rules as an array of (keyword, its rules)."""
+    groups: dict[str, list[Column]] = {}
+    for i, (confidence, label, keyword, pattern) in enumerate(rules()):
+        groups.setdefault(keyword, []).append(F.struct(
+            F.lit(i).alias("priority"), F.lit(confidence).alias("confidence"), F.lit(label).alias("label"),
+            F.lit(f"(?<= ){pattern}(?= )").alias("pattern")))
+    return F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*own).alias("rules")) for keyword, own in groups.items()])
 
 
 def _places(words: Column, rule: Column) -> Column:
@@ -139,7 +143,8 @@ def _places(words: Column, rule: Column) -> Column:
 
 def _detected(words: Column) -> Column:
     """Labels and best confidence of the places that no longer or stronger place contains."""
-    gated = F.filter(_rules(), lambda rule: F.contains(words, rule["keyword"]))
+    held = F.filter(_keyword_groups(), lambda group: F.contains(words, group["keyword"]))
+    gated = F.flatten(F.transform(held, lambda group: group["rules"]))
     ordered = F.array_sort(F.flatten(F.transform(gated, lambda rule: _places(words, rule))))
     start = F.struct(F.lit(0).alias("reach"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     return F.aggregate(ordered, start, lambda acc, place: F.when(-place["back"] <= acc["reach"], acc).otherwise(F.struct(
@@ -163,18 +168,15 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     base = "(?<= )(?:" + "|".join(BASE_PHRASES) + ")(?= )"
     named = F.array_sort(F.array_compact(F.array(*[
         F.when(F.contains("_words", F.lit(f" {phrase} ")), F.lit(label)) for phrase, label in BASE_PHRASES.items()])))
-    gate = F.col("_low").rlike(r"cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+(?:by|0)")
-    for word in GATE:
-        gate = F.contains("_low", F.lit(word)) | gate
     rows = (docs.select(key, low.alias("_low"))
-            .select(key, spaced.alias("_spaced"), gate.alias("_gate"))
-            .withColumn("_words", F.when(F.col("_gate"), F.concat(F.lit(" "), F.col("_spaced"), F.lit(" "))))
-            .withColumn("_found", F.when(F.col("_gate"), _detected(F.col("_words"))))
-            .withColumn("_base", F.coalesce(named, F.array().cast("array<string>")))
-            .withColumn("n_base", F.coalesce(F.regexp_count("_words", F.lit(base)), F.lit(0)).cast("long")))
+            .select(key, spaced.alias("_spaced"))
+            .withColumn("_words", F.concat(F.lit(" "), F.col("_spaced"), F.lit(" ")))
+            .withColumn("_found", _detected(F.col("_words")))
+            .withColumn("_base", named)
+            .withColumn("n_base", F.when(F.size("_base") > 0, F.regexp_count("_words", F.lit(base))).otherwise(0).cast("long")))
     first = F.element_at(F.split("_words", base, 2), 1)
     last = F.regexp_extract("_words", f"(?s)^(.*){base}", 1)
-    labels = F.coalesce(F.array_union("_base", F.col("_found.labels")), F.col("_base"))
+    labels = F.array_union("_base", F.col("_found.labels"))
     return rows.select(
         key,
         F.when(F.col("_spaced") == "", 0).otherwise(
@@ -183,7 +185,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         F.when(F.col("n_base") > 0, _word_number(first)).cast("long").alias("first_word"),
         F.when(F.col("n_base") > 0, _word_number(last)).cast("long").alias("last_word"),
         F.array_join("_base", ",").alias("base_labels"), F.array_join(F.array_sort(labels), ",").alias("labels"),
-        F.greatest(F.coalesce(F.col("_found.score"), F.lit(0.0)),
+        F.greatest(F.col("_found.score"),
                    F.when(F.col("n_base") > 0, _BASE_SCORE).otherwise(0.0)).alias("score"))
 
 

@@ -1,7 +1,7 @@
 import random
 import re
 
-from martcraft.llm.license_scan import BASE_PHRASES, scan_licenses
+from martcraft.llm.license_scan import BASE_PHRASES, rules, scan_licenses
 
 
 def scan(spark, texts, schema="doc_id long, text string"):
@@ -48,3 +48,23 @@ def test_places_after_unusual_line_ends(spark):
 def test_many_places_in_a_long_text(spark):
     row = scan(spark, ["Released under the MIT License. " * 3000])[0]
     assert (row["n_base"], row["last_word"], row["labels"]) == (3000, 3 + 5 * 2999, "mit")
+
+
+def shortest(pattern):
+    """The shortest text that a rule's pattern describes: no optional part, and the first of several choices."""
+    pattern = re.sub(r"\(\?!.*?\)", "", pattern).replace("(?:[^ ]+ ){1,20}", "someone ")
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], pattern)
+    return re.sub(r"\[(.).*?\]", r"\1", re.sub(r".\?", "", pattern))
+
+
+def test_every_rule_works_alone(spark):
+    texts = [shortest(pattern) for *_, pattern in rules()]
+    assert all(re.fullmatch(pattern, text) for text, (*_, pattern) in zip(texts, rules()))
+    got = scan(spark, [text.replace(" ", "-\n") for text in texts])
+    assert [texts[i] for i, row in got.items() if not row["labels"] or row["score"] < 0.8] == []
+
+
+def test_statements_without_the_word_license(spark):
+    got = scan(spark, ["Released under Apache 2.0", "Distributed under the MIT", "available under MPL 2.0", "in the public\ndomain"])
+    assert [got[i]["labels"] for i in range(4)] == ["apache-2.0", "mit", "mpl-2.0", "public-domain"]
