@@ -93,6 +93,33 @@ LICENSES = (
                         ("by-nc-nd", "attribution non ?commercial no ?deriv(?:ative)?s"))
     for version, minor in ((1, 0), (2, 0), (2, 5), (3, 0), (4, 0)) for short in (True, False))
 
+_FSF = "general public license as published by the free software foundation(?: either)? version"
+
+#: License texts and file headers that needn't name their license: label, keyword, and a sentence that marks them.
+TEXTS = (
+    ("mit", "permission is hereby granted",
+     "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsl-1.0", "permission is hereby granted",
+     "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "endorse or promote products",
+     "neither the names? of (?:[^ ]+ ){1,20}may be used to endorse or promote products"),
+    ("bsd-4-clause", "all advertising materials", "all advertising materials mentioning features or use of this software"),
+    ("isc", "permission to use copy modify", "permission to use copy modify and(?: or)? distribute this software for any purpose "
+     "with or without fee is hereby granted provided that"),
+    ("0bsd", "permission to use copy modify", "permission to use copy modify and(?: or)? distribute this software for any purpose "
+     "with or without fee is hereby granted(?! provided)"),
+    ("zlib", "permission is granted to anyone", "permission is granted to anyone to use this software for any purpose"),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck you want", "do what the fuck you want to"),
+    ("gpl-2.0", "free software foundation", f"gnu {_FSF} 2"),
+    ("gpl-3.0", "free software foundation", f"gnu {_FSF} 3"),
+    ("lgpl-2.0", "free software foundation", f"(?:library|lesser) {_FSF} 2"),
+    ("lgpl-2.1", "free software foundation", f"lesser {_FSF} 2 1"),
+    ("lgpl-3.0", "free software foundation", f"lesser {_FSF} 3"),
+    ("agpl-3.0", "free software foundation", f"affero {_FSF} 3"),
+)
+
 #: Licenses whose names are everyday words, such as the German "mit": alone they count only with "license" after them.
 EVERYDAY_NAMES = frozenset(("mit", "mit-0", "isc", "zlib"))
 _OPTIONAL, _REQUIRED = "(?: licen[sc]e)?", " licen[sc]e"
@@ -105,6 +132,7 @@ STATEMENTS = (
     ("", 0.8),
 )
 _BASE_SCORE = 0.7
+_TEXT_SCORE = 0.9
 
 
 def rules() -> list[tuple[float, str, str, str]]:
@@ -112,7 +140,7 @@ def rules() -> list[tuple[float, str, str, str]]:
     alone = lambda label, name: name.replace(_OPTIONAL, _REQUIRED) if label in EVERYDAY_NAMES else name
     named = [(confidence, label, keyword, before + name if before else alone(label, name))
              for before, confidence in STATEMENTS for label, keyword, name in LICENSES]
-    return named
+    return named + [(_TEXT_SCORE, *text) for text in TEXTS]
 
 
 def _keyword_groups() -> Column:

@@ -68,3 +68,13 @@ def test_every_rule_works_alone(spark):
 def test_statements_without_the_word_license(spark):
     got = scan(spark, ["Released under Apache 2.0", "Distributed under the MIT", "available under MPL 2.0", "in the public\ndomain"])
     assert [got[i]["labels"] for i in range(4)] == ["apache-2.0", "mit", "mpl-2.0", "public-domain"]
+
+
+def test_license_texts_that_do_not_name_themselves(spark):
+    got = scan(spark, [
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated files",
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted",
+        "Redistribution and use in source and binary forms ... Neither the name of the copyright holder nor the names of its\n"
+        "contributors may be used to endorse or promote products derived from this software",
+        "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License"])
+    assert [got[i]["labels"] for i in range(4)] == ["mit", "bsd", "bsd,bsd-3-clause", "gpl,gpl-3.0"]
