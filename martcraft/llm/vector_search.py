@@ -126,7 +126,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, key: str = "vec_id", vector
     for row in index.groupBy("cell").count().collect():  # at most one row per pair of centroids
         sizes[row["cell"]] = row["count"]
     blocks = -(-sizes // BLOCK)
-    wanted = visited * sizes.sum()
+    wanted = max(visited * sizes.sum(), neighbours + 1)  # a query meets itself too
     query_blocks = max(1, -(-index.filter("asks").count() // BLOCK))
 
     def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -39,6 +39,13 @@ def test_full_visit_is_exact_and_ties_take_smaller_ids(spark):
     assert {q: [v for v, _ in found[q]] for q in found} == exact(rows)
 
 
+def test_small_tables_give_all_neighbours_they_have(spark):
+    draw = np.random.default_rng(2)
+    for size in (12, 25):
+        rows = [(i, draw.normal(size=8).tolist()) for i in range(size)]
+        assert {len(found) for found in search(spark, rows).values()} == {min(20, size - 1)}
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [float("nan"), 1.0]),
             (6, [float("inf"), 1.0]), (7, []), (8, [1.0, 2.0, 3.0]), (20, None)]
