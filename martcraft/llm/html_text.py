@@ -2,7 +2,8 @@
 
 A page is parsed into a tree.  A node's density is its characters per tag,
 lowered where much of its text stands in links; the subtree whose children have
-the largest sum of densities holds the article.  Parts that are no article by
+the largest sum of densities is the core of the article, and blocks around it
+belong to it unless they are lists of links.  Parts that are no article by
 their element or their class (menus, notices, comments, ...) are left out first.
 """
 
@@ -25,6 +26,9 @@ SKIPPED = frozenset("nav footer aside form script style noscript template head i
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Share of a block's text in links above which it is a list of links, not a part of the article.
+MAX_LINKED = 0.5
 #: Words in a class, id or role that mark a part as no article text.
 NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|nav\w*|"
                    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
@@ -137,10 +141,10 @@ def _blocks(node: Node) -> list[str]:
 def main_text(page: str | None) -> str:
     """The article of a page as plain text; empty for a null page or one without text.
 
-    The search begins at the node with the largest density sum.  The least
-    density on its way up to the body is the threshold: a parent joins the
-    article as long as all its other children reach it.  An article element
-    around the node is taken whole.
+    The node with the largest density sum is taken whole.  What stands beside it
+    and its ancestors up to the body joins the article, however short, unless
+    most of its text is in links; linked headings stay.  An article element
+    around the node is taken whole instead.
     """
     if not page:
         return ""
@@ -153,15 +157,14 @@ def main_text(page: str | None) -> str:
     path = [best]
     while path[-1] is not body:
         path.append(parent[id(path[-1])])
-    threshold = min(node.density for node in path)
     marked = [node for node in path if node.name == "article"]
-    for below, node in zip(path, path[1:]) if not marked else ():
-        others = [part for part in node.parts if isinstance(part, Node) and not part.noise and part is not below and part.chars]
-        if not all(part.density >= threshold for part in others):
-            break
-        best = node
-    best = marked[-1] if marked else best
-    return " ".join(_blocks(best))
+    if marked:
+        return " ".join(_blocks(marked[-1]))
+    for below, node in zip(path, path[1:]):
+        for part in node.parts:
+            if isinstance(part, Node) and not part.noise and part is not below and part.name not in INLINE | HEADINGS:
+                part.noise = part.link_chars > MAX_LINKED * part.chars
+    return " ".join(_blocks(body))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

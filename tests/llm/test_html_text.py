@@ -24,6 +24,14 @@ def test_plain_divisions_without_article_element():
     assert main_text(page(body)) == " ".join([LONG.strip()] * 4)
 
 
+def test_divided_article_without_article_element():
+    long, short = "word " * 150, "text " * 50
+    links = '<div><a href="a">First other page</a> <a href="b">Second other page</a></div>'
+    body = (f'{links}<div><h1><a href="/post">Title</a></h1><div>Subheading</div><div>{f"<p>{long}</p>" * 4}</div>'
+            f'<div>{f"<p>{short}</p>" * 2}</div>{links}</div>')
+    assert main_text(page(body)) == " ".join(f"Title Subheading {long * 4}{short * 2}".split())
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in (None, "", "<", "<p", page(""), "just text", "<<p>a</q>")] == ["", "", "<", "<p", "", "just text", "< a"]
     assert main_text("<div>" * 30_000 + "deep") == "deep"
