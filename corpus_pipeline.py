@@ -3,7 +3,8 @@
 ``STAGES`` lists (name, function); a function takes (spark, docs, data_dir) and
 returns the next stage's documents, the last one the packed sequences.  Each
 result is written to the shared folder and read again, so a lost executor never
-costs more than its own stage.
+costs more than its own stage.  Documents are told apart by ``doc_id``; those
+without one are dropped.
 """
 
 from __future__ import annotations

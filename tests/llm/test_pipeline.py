@@ -33,3 +33,8 @@ def test_repeated_rows_stay_once(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "aa", "site", len(t), None) for i, t in texts], SCHEMA)
     kept = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_documents_without_id_are_dropped(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"{i} two three four five", "aa", "site", 20, None) for i in (1, None)], SCHEMA)
+    assert [r["doc_id"] for r in corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()] == [1]
