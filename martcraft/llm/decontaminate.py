@@ -1,16 +1,15 @@
-"""Benchmark passages in training documents, found by runs of equal words.
+"""Benchmark passages in training documents, found by spaced seeds.
 
 A passage counts if enough words of a window agree with the item, so words in
-it may have been replaced.  Replaced words leave runs of equal words between
-them: documents and items are hashed at every word by short seeds, and an
-alignment on which as many seeds agree as any acceptable window must keep is
-compared word by word.  No acceptable passage is missed, wherever it stands.
+it may have been replaced.  Fixed masks pick some of a few neighbouring words
+and ignore the rest; documents and items are hashed under them at every word,
+and equal hashes propose an alignment, which is then compared word by word.  The
+masks are chosen by the length of the item so that, whichever words an
+acceptable passage has replaced, one mask looks only at words that it kept.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from martcraft.llm.tables import lower_words, read_table, staged
@@ -18,32 +17,30 @@ from martcraft.llm.tables import lower_words, read_table, staged
 #: Words of an aligned window, and the share of them that must agree.  Shorter items are one window.
 WINDOW = 15
 MIN_AGREEMENT = 0.8
-#: Seeds: the words that each looks at, counted from its first.
-RUN, PAIR, WORD, GAP = (0, 1, 2), (0, 1), (0,), (0, 1, 3, 4)
-
-
-def _plan(words: int) -> dict[tuple[int, ...], int]:
-    """Seeds for items of so many words, and how many must agree on one alignment.
-
-    Every replaced word spoils at most three runs of three words.  Items of one
-    or two words have no such run, and five words with the middle one replaced
-    keep none.
-    """
-    if words < 3:
-        return {PAIR if words == 2 else WORD: 1}
-    replaced = words - math.ceil(MIN_AGREEMENT * words)
-    kept = words - 2 - 3 * replaced
-    return {RUN: kept} if kept > 0 else {RUN: 1, GAP: 1}
-
-
-PLANS = {words: _plan(words) for words in range(1, WINDOW + 1)}
-SEEDS = (RUN, PAIR, WORD, GAP)
-
-
-def _seeds(codes: Column, seed: tuple[int, ...]) -> Column:
-    """The seed's hash at every word where it fits; the array index is the word's number."""
-    hashes = F.transform(codes, lambda code, at: F.xxhash64(F.lit(SEEDS.index(seed)), code, *[F.get(codes, at + i) for i in seed[1:]]))
-    return F.slice(hashes, 1, F.greatest(F.size(codes) - seed[-1], F.lit(0)))
+#: For each length of a window, the masks that find it: the words that each looks at, counted from its first.
+MASKS = {
+    1: ((0,),),
+    2: ((0, 1),),
+    3: ((0, 2),),
+    4: ((0, 1, 3),),
+    5: ((0, 1, 3), (0, 2, 3)),
+    6: ((0, 1, 2, 4), (0, 2, 3, 4)),
+    7: ((0, 1, 3, 4),),
+    8: ((0, 1, 2, 4),),
+    9: ((0, 1, 2, 4, 5),),
+    10: ((0, 1, 3),),
+    11: ((0, 1, 2, 4),),
+    12: ((0, 1, 2, 4),),
+    13: ((0, 1, 3, 6, 7),),
+    14: ((0, 1, 2, 3, 5),),
+    15: ((0, 1, 2, 4, 5), (0, 1, 3, 7, 8)),
+}
+
+
+def _seeds(codes: Column, mask: tuple[int, ...]) -> Column:
+    """The words' hash under a mask at every word; where the mask reaches over the end, it equals no whole one."""
+    name = F.lit(",".join(map(str, mask)))
+    return F.transform(codes, lambda code, at: F.xxhash64(name, code, *[F.get(codes, at + i) for i in mask[1:]]))
 
 
 def _coded(table: DataFrame, key: str, text: str, name: str) -> DataFrame:
@@ -59,26 +56,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     would stand in the document, from 0), ``matched_words`` of the alignment and
     ``item_words``.  Words are compared in lower case without punctuation.  Items
     of fewer than five words must stand in the document unchanged.  Null, empty
-    and wordless texts match nothing.
+    and wordless texts match nothing.  Rows repeated under one key count once;
+    other columns are ignored.
     """
     items = staged(_coded(benchmark, item, item_text, "_item").filter(F.size("codes") > 0)
                    .withColumn("window", F.least(F.size("codes"), F.lit(WINDOW))), "benchmark-items")
     used = {row["window"] for row in items.select("window").distinct().collect()}  # at most WINDOW numbers
-    seeds = [seed for seed in SEEDS if any(seed in PLANS[window] for window in used)] or [RUN]
-    needed = lambda seed: F.coalesce(*[F.when(F.col("window") == window, plan[seed])
-                                       for window, plan in PLANS.items() if seed in plan])
-    own = F.concat(*[F.when(needed(seed).isNotNull(), F.transform(_seeds(F.col("codes"), seed), lambda code, at: F.struct(
-        at.alias("at"), code.alias("seed"), needed(seed).alias("needed")))).otherwise(F.array()) for seed in seeds])
+    masks = sorted({mask for window in used or {WINDOW} for mask in MASKS[window]})
+    whole = lambda mask: F.slice(_seeds(F.col("codes"), mask), 1, F.size("codes") - mask[-1])
+    own = F.concat(*[F.when(F.col("window").isin([window for window in MASKS if mask in MASKS[window]]), F.transform(
+        whole(mask), lambda seed, at: F.struct(at.alias("at"), seed.alias("seed")))).otherwise(F.array()) for mask in masks])
     targets = staged(items.select("_item", F.explode(own).alias("hit"))
-                     .select("_item", F.col("hit.at").alias("_item_at"), "hit.seed", "hit.needed"), "benchmark-seeds")
+                     .select("_item", F.col("hit.at").alias("_item_at"), "hit.seed"), "benchmark-seeds")
     words = _coded(docs, key, text, "_doc")
-    probes = None
-    for seed in seeds:
-        part = words.select("_doc", F.posexplode(_seeds(F.col("codes"), seed)).alias("_at", "seed"))
-        probes = part if probes is None else probes.unionByName(part)
-    hits = (probes.join(targets, "seed").groupBy("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("shift"))
-            .agg(F.count(F.lit(1)).alias("agreeing"), F.min("needed").alias("needed"))
-            .filter("agreeing >= needed"))
+    probes = words.select("_doc", F.size("codes").alias("_size"), F.posexplode(
+        F.concat(*[_seeds(F.col("codes"), mask) for mask in masks])).alias("_at", "seed"))
+    shift = F.col("_at") % F.col("_size") - F.col("_item_at")
+    hits = probes.join(targets, "seed").select("_doc", "_item", shift.alias("shift"))
     shifts = staged(hits.groupBy("_doc", "_item").agg(F.collect_set("shift").alias("shifts")), "seed-hits")
 
     found = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")).join(shifts, "_doc")
