@@ -1,3 +1,8 @@
+import time
+
+import pytest
+
+from martcraft.llm import html_text
 from martcraft.llm.html_text import extract_text, main_text
 
 LONG = "A long sentence of the article that tells the reader something worth knowing. " * 3
@@ -32,6 +37,35 @@ def test_divided_article_without_article_element():
     assert main_text(page(body)) == " ".join(f"Title Subheading {long * 4}{short * 2}".split())
 
 
+def test_densities_tell_the_article_from_boxes_beside_it(monkeypatch):
+    """No element name or class marks the boxes; only their few characters per tag do."""
+    box = "<div><div><span>Call</span> <span>us</span></div><div><span>any</span> <span>day</span></div></div>"
+    body = f"{box}<h1>Title</h1><div><h2>Part</h2><p>{LONG}</p><div>Short.</div><p>{LONG}</p></div><p>End.</p>{box}"
+    assert main_text(page(body)) == f"Title Part {LONG}Short. {LONG}End."
+    monkeypatch.setattr(html_text, "_measure", lambda nodes, body: [setattr(n, "chars", 1) or setattr(n, "link_chars", 0) for n in nodes])
+    assert "Call us" in main_text(page(body))
+
+
+def test_densities_choose_among_article_elements():
+    teaser = '<article><h3><a href="x">Other post</a></h3><p>Its first words</p></article>'
+    assert main_text(page(f"{teaser}<article><h1>T</h1><p>{LONG}</p><p>Short.</p></article>{teaser}")) == f"T {LONG}Short."
+
+
+def test_names_inside_an_article_drop_nothing():
+    body = (f'<article><h2 id="related-work">Related work</h2><section id="search">How we search</section><p title="a hidden gem">{LONG}'
+            f'<code class="language-search">x</code> <math><mi>a</mi><mo>+</mo><mn>1</mn></math></p><div hidden>no</div></article>')
+    assert main_text(page(body)) == f"Related work How we search {LONG}x a+1"
+
+
+@pytest.mark.parametrize("piece", ['<p class="x>text ', "<div>", "<b>", "<a b='\"", "<!x", "<p><b>", "<li><ul>", "</q>&amp;", "="])
+def test_time_grows_with_the_length(piece):
+    def seconds(count):
+        start = time.process_time()
+        main_text(piece * count + "end")
+        return time.process_time() - start
+    assert seconds(80_000) < 3 * seconds(40_000) + 0.5
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in (None, "", "<", "<p", page(""), "just text", "<<p>a</q>")] == ["", "", "<", "<p", "", "just text", "< a"]
     assert main_text("<div>" * 30_000 + "deep") == "deep"
