@@ -8,7 +8,7 @@ maximal conversations are rendered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from martcraft.llm.tables import read_table, staged
 
@@ -24,20 +24,22 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_turns`` of the conversations that no longer conversation starts with.
 
     Of several equal conversations the one with the smallest ``conv_id`` stays.
+    A prefix's hash combines those of its numbered turns, so it rolls on from
+    turn to turn however long the conversation is.
     """
     digest = F.md5(F.concat(F.length(_present(F.col("role"))).cast("string"), F.lit(":"), _present(F.col("role")),
                             _present(F.col("text"))))
-    hashed = turns.select("conv_id", F.struct(F.col("turn"), F.col("role"), digest.alias("digest")).alias("step"))
-    ordered = hashed.groupBy("conv_id").agg(F.sort_array(F.collect_set("step")).alias("steps"))
-    start = F.struct(F.lit("").alias("last"), F.array().cast("array<string>").alias("all"))
-    rolled = F.aggregate("steps", start, lambda acc, step: F.struct(
-        F.md5(F.concat(acc["last"], step["digest"])).alias("last"),
-        F.concat(acc["all"], F.array(F.md5(F.concat(acc["last"], step["digest"])))).alias("all")))
-    hashes = staged(ordered.select("conv_id", rolled["all"].alias("prefixes")), "turn-prefixes")
-    whole = (hashes.groupBy(F.element_at("prefixes", -1).alias("prefix"))
-             .agg(F.min(F.struct("conv_id", F.size("prefixes").alias("n_turns"))).alias("first")))
-    shorter = hashes.select(F.explode(F.slice("prefixes", 1, F.size("prefixes") - 1)).alias("prefix")).distinct()
-    return whole.join(shorter, "prefix", "left_anti").select("first.*")
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "digest")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (turns.select("conv_id", "turn", "role", digest.alias("digest")).distinct()
+                .withColumn("n_turns", F.row_number().over(order)))
+    hashes = staged(numbered.select(
+        "conv_id", "n_turns", F.lead("n_turns").over(order).isNull().alias("whole"),
+        F.bit_xor(F.xxhash64("n_turns", "digest")).over(so_far).alias("prefix"),
+        F.bit_xor(F.xxhash64("digest", "n_turns")).over(so_far).alias("check")), "turn-prefixes")
+    whole = hashes.filter("whole").groupBy("prefix", "check").agg(F.min(F.struct("conv_id", "n_turns")).alias("first"))
+    shorter = hashes.filter("not whole").select("prefix", "check").distinct()
+    return whole.join(shorter, ["prefix", "check"], "left_anti").select("first.*")
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     Turns stand in the order of ``turn`` (then role and text); a repeated row
     counts once, null roles and texts read as empty, and rows without a
-    ``conv_id`` belong to no conversation.  Marks inside a turn's own text are
+    ``conv_id`` belong to no conversation; other columns are ignored.  Marks inside a turn's own text are
     broken up, so no turn can pose as another speaker.
     """
     rows = turns.select("conv_id", "turn", "role", "text").filter(F.col("conv_id").isNotNull())

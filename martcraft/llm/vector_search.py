@@ -126,6 +126,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, key: str = "vec_id", vector
     for row in index.groupBy("cell").count().collect():  # at most one row per pair of centroids
         sizes[row["cell"]] = row["count"]
     blocks = -(-sizes // BLOCK)
+    most = int(blocks.max())  # a cell's blocks are numbered from cell * most
     wanted = max(visited * sizes.sum(), neighbours + 1)  # a query meets itself too
     query_blocks = max(1, -(-index.filter("asks").count() // BLOCK))
 
@@ -135,14 +136,14 @@ def nearest_neighbours(vectors: DataFrame, is_query, key: str = "vec_id", vector
             near, far = -points[:, :half] @ first.T, -points[:, half:] @ second.T
             cells = [cells_by_distance(a, b, sizes.reshape(len(first), -1), wanted) for a, b in zip(near, far)]
             yield pd.DataFrame({"id": batch["id"], "packed": batch["packed"],
-                                "at": [[int(c * BLOCK + b) for c in own for b in range(blocks[c])] for own in cells]})
+                                "at": [[int(c * most + b) for c in own for b in range(blocks[c])] for own in cells]})
 
     spread = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), n)
     asked = (index.filter("asks").select("id", "packed").mapInPandas(routed, "id long, packed binary, at array<long>")
              .select("id", "packed", spread("query", F.lit(query_blocks)).alias("part"), F.explode("at").alias("at")))
     counts = F.array(*[F.lit(int(n)) for n in blocks])
     held = index.select("id", "packed", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))).alias("part"),
-                        (F.col("cell") * BLOCK + spread("entry", F.get(counts, F.col("cell").cast("int")))).alias("at"))
+                        (F.col("cell") * most + spread("entry", F.get(counts, F.col("cell").cast("int")))).alias("at"))
     near = asked.groupBy("at", "part").cogroup(held.groupBy("at", "part")).applyInPandas(
         lambda queries, entries: _best(queries, entries, neighbours), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

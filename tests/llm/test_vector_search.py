@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from martcraft.llm import vector_search
 from martcraft.llm.vector_search import cells_by_distance, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -39,6 +40,14 @@ def test_full_visit_is_exact_and_ties_take_smaller_ids(spark):
     assert {q: [v for v, _ in found[q]] for q in found} == exact(rows)
 
 
+def test_blocks_of_a_large_cell_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 4)
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(size=8).tolist()) for i in range(200)]
+    found = search(spark, rows, visited=1.0, k=2)
+    assert {q: [v for v, _ in found[q]] for q in found} == exact(rows)
+
+
 def test_small_tables_give_all_neighbours_they_have(spark):
     draw = np.random.default_rng(2)
     for size in (12, 25):
