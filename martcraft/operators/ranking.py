@@ -87,3 +87,63 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str, at: dict[str, fl
     part = lambda q: (position(q) - F.floor(position(q))).cast("decimal(10,9)")
     return ends.select(*keys, *[
         (F.col(f"_{name}_low") + (F.col(f"_{name}_high") - F.col(f"_{name}_low")) * part(q)).alias(name) for name, q in at.items()])
+
+
+def kept_rows(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for plans that read it several times; cuts the lineage at the shared checkpoint folder."""
+    _set_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def running_totals(df: DataFrame, keys: list[str], value: str, sums: dict[str, Column], descending: bool = False) -> DataFrame:
+    """Totals of each distinct ``value`` of a group, and of all values up to it.
+
+    ``sums`` names aggregates that add up, such as ``F.sum("revenue")``.  Each
+    name gives three columns: the value's own total, ``<name>_so_far`` with all
+    values before it added, and ``<name>_total`` of the whole group.  ``place`` is
+    the value's dense rank.  Null is the last value when descending, else the first.
+
+    Rows are added up per value before the shuffle, and the values are
+    range-partitioned by group and value, so a group may span many tasks: each
+    adds the totals that earlier tasks hold of its group.
+    """
+    spark = df.sparkSession
+    order = [F.col(k) for k in keys] + [F.desc_nulls_last(value) if descending else F.asc_nulls_first(value)]
+    counted = df.groupBy(*keys, value).agg(*[c.alias(name) for name, c in sums.items()]).withColumn("place", F.lit(1).cast("long"))
+    ranged = kept_rows(counted.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+                       .withColumn("_pid", F.spark_partition_id()))
+    added = [*sums, "place"]
+    parts = ranged.groupBy("_pid", *keys).agg(*[F.sum(name).alias(name) for name in added])  # groups, and one more row a task
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(F.col("_pid").alias("_at"), *[F.col(k).alias(f"_k_{k}") for k in keys],
+                           *[F.sum(name).over(before).alias(f"_before_{name}") for name in added],
+                           *[F.sum(name).over(group).alias(f"{name}_total") for name in sums])
+    running = Window.partitionBy("_pid", *keys).orderBy(order[-1])
+    same = F.col("_pid") == F.col("_at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    here = ranged.select("_pid", *keys, value, *sums, *[F.sum(name).over(running).alias(f"_here_{name}") for name in added])
+    so_far = lambda name: F.coalesce(f"_before_{name}", F.lit(0)) + F.coalesce(f"_here_{name}", F.lit(0))
+    return here.join(offsets, same).select(*keys, value, *sums, *[so_far(name).alias(f"{name}_so_far") for name in sums],
+                                           *[f"{name}_total" for name in sums], so_far("place").alias("place"))
+
+
+def rank_correlation(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
+    """Spearman's correlation of two columns per group: ``keys`` and ``spearman``, null where a column doesn't vary.
+
+    Equal values share the mean of their ranks, which follows from the counts of
+    values up to them; equal pairs are counted once.  Rows where either value is
+    null take no part.
+    """
+    pairs = kept_rows(df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(*keys, x, y).agg(F.count(F.lit(1)).alias("_w")))
+    for name in (x, y):
+        counts = running_totals(pairs, keys, name, {"_n": F.sum("_w")})
+        centred = F.col("_n_so_far") - (F.col("_n") - 1) / 2 - (F.col("_n_total") + 1) / 2  # from the mean rank
+        ranks = counts.select(*[F.col(k).alias(f"_g_{k}") for k in keys], F.col(name).alias("_value"), centred.alias(f"_r_{name}"))
+        same = F.col(name) == F.col("_value")
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+        pairs = pairs.join(ranks, same).drop("_value", *[f"_g_{k}" for k in keys])
+    product = lambda a, b: F.sum(F.col("_w") * F.col(f"_r_{a}") * F.col(f"_r_{b}"))
+    return pairs.groupBy(*keys).agg(F.try_divide(product(x, y), F.sqrt(product(x, x)) * F.sqrt(product(y, y))).alias("spearman"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.config import DEFAULT_AS_OF
 from martcraft.functions.columns import date_lit, mean, pct, ratio, round_half_up
+from martcraft.operators.ranking import kept_rows, rank_correlation, running_totals
 from martcraft.operators.shares import top_k, with_share
 from martcraft.plans.cleaning import CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL
 from martcraft.plans.sales import valid_orders
@@ -186,17 +187,19 @@ FROM r
 
 
 def category_product_rank_mart(t: ShopTables) -> DataFrame:
+    """Dense rank and running share of each product's revenue in its category, which may span many tasks."""
     j = _valid_lines_with_products(t)
-    per_product = j.groupBy("category", "product_id", "product_name", "brand", "price").agg(
+    per_product = kept_rows(j.groupBy("category", "product_id", "product_name", "brand", "price").agg(
         F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
-              * (F.lit(1) - F.col("discount"))).alias("rev"))
-    by_rev = Window.partitionBy("category").orderBy(F.desc_nulls_last("rev"))
-    whole = Window.partitionBy("category")
-    return per_product.select(
+              * (F.lit(1) - F.col("discount"))).alias("rev")))
+    placed = running_totals(per_product, ["category"], "rev", {"sum": F.sum("rev")}, descending=True).select(
+        F.col("category").alias("_category"), F.col("rev").alias("_rev"), "place", "sum_so_far", "sum_total")
+    same = F.col("category").eqNullSafe(F.col("_category")) & F.col("rev").eqNullSafe(F.col("_rev"))
+    return per_product.join(placed, same).select(
         "category", "product_id", "product_name", "brand", "price",
         round_half_up("rev", 2).alias("revenue"),
-        F.dense_rank().over(by_rev).alias("revenue_rank"),
-        pct(F.sum("rev").over(by_rev), F.sum("rev").over(whole)).alias("cumulative_pct"))
+        F.col("place").cast("int").alias("revenue_rank"),
+        pct("sum_so_far", "sum_total").alias("cumulative_pct"))
 
 
 def category_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,13 +403,6 @@ def category_sale_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # price elasticity ----------------------------------------------------------------------------
 
-def _average_rank(value: str, part: str) -> F.Column:
-    """Average rank of ``value`` inside ``part`` (ties share the mean of their positions)."""
-    w = Window.partitionBy(part).orderBy(value)
-    ties = Window.partitionBy(part, value)
-    return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
-
-
 def elasticity_label(pearson) -> F.Column:
     return (F.when(pearson < -0.3, "strong").when(pearson < -0.1, "weak")
             .when(pearson < 0.1, "none").otherwise("positive"))
@@ -416,19 +412,17 @@ def category_price_elasticity(spark: SparkSession, data_dir: str, min_products:
     """Per category: how units sold move with list price across its products.
 
     Pearson and Spearman correlations, the least-squares line of units on
-    price and the point elasticity at the means.  Ranks are computed in
-    windows partitioned by category (bounded by the catalog size).
+    price and the point elasticity at the means.
     """
-    s = sold_products(ShopTables(spark, data_dir)).select(
-        "category", F.col("price").cast("double").alias("price"), F.col("units").cast("double").alias("units"))
-    ranked = s.select("category", "price", "units",
-                      _average_rank("price", "category").alias("r_price"),
-                      _average_rank("units", "category").alias("r_units"))
-    g = ranked.groupBy("category").agg(
+    s = kept_rows(sold_products(ShopTables(spark, data_dir)).select(
+        "category", F.col("price").cast("double").alias("price"), F.col("units").cast("double").alias("units")))
+    ranks = rank_correlation(s, ["category"], "price", "units").withColumnsRenamed({"category": "_category", "spearman": "spearman_raw"})
+    g = s.groupBy("category").agg(
         F.count(F.lit(1)).alias("products"), F.avg("price").alias("mp"), F.avg("units").alias("mu"),
-        F.corr("price", "units").alias("pearson_raw"), F.corr("r_price", "r_units").alias("spearman_raw"),
+        F.corr("price", "units").alias("pearson_raw"),
         F.regr_slope("units", "price").alias("slope_raw"), F.regr_intercept("units", "price").alias("icpt_raw"),
         F.stddev_pop("price").alias("sp"), F.stddev_pop("units").alias("su"))
+    g = g.join(ranks, F.col("category").eqNullSafe(F.col("_category")), "left")
     varies = F.col("sp") > 0
     usable = varies & (F.col("mu") != 0)
     pearson = F.when(varies & (F.col("su") > 0), F.col("pearson_raw"))

@@ -68,3 +68,27 @@ def test_group_quantiles_exact_with_hot_and_null_groups(spark):
     for k, v in want.items():
         key = None if (isinstance(k, float) and pd.isna(k)) else k
         assert abs(got[key]["median"] - v) < 1e-12 and abs(got[key]["q1"] - lower[k]) < 1e-12
+
+
+def test_running_totals_match_windows_with_one_hot_group(spark):
+    from martcraft.operators.ranking import running_totals
+    rows = [(None if i % 9 == 0 else ("hot" if i % 4 else f"g{i % 5}"), None if i % 13 == 0 else (i * 31) % 47, i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "k string, v long, x long").repartition(6)
+    for descending in (False, True):
+        got = running_totals(df, ["k"], "v", {"x": F.sum("x")}, descending)
+        order = Window.partitionBy("k").orderBy(F.desc_nulls_last("v") if descending else F.asc_nulls_first("v"))
+        want = df.select("k", "v", F.sum("x").over(Window.partitionBy("k", "v")).alias("x"), F.sum("x").over(order).alias("x_so_far"),
+                         F.sum("x").over(Window.partitionBy("k")).alias("x_total"), F.dense_rank().over(order).alias("place")).distinct()
+        key = lambda r: str(tuple(r))
+        assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_rank_correlation_matches_pandas(spark):
+    from martcraft.operators.ranking import rank_correlation
+    rows = [("hot" if i % 3 else None, (i * 17) % 23 if i % 10 else None, float((i * i) % 31 + i % 23)) for i in range(600)]
+    rows += [("flat", 5, float(i)) for i in range(4)]
+    got = {r["k"]: r["spearman"] for r in rank_correlation(spark.createDataFrame(rows, "k string, x long, y double"), ["k"], "x", "y").collect()}
+    for key in ("hot", None):
+        own = pd.DataFrame([r[1:] for r in rows if r[0] == key and r[1] is not None]).rank()
+        assert abs(got[key] - own[0].corr(own[1])) < 1e-12
+    assert got["flat"] is None
