@@ -10,13 +10,19 @@ weighted sums.  No self-join on orders is used.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.functions.columns import ratio
+from martcraft.operators.ranking import kept_rows
 from martcraft.operators.shares import top_k
 from martcraft.plans.cleaning import CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL
 from martcraft.sources.tables import ShopTables
 
+FREQUENT_SETS = "product_ids string, set_size int, baskets bigint, support double, lift double"
+
 
 def basket_sets(line_facts: DataFrame, item: str = "subcategory") -> DataFrame:
     """Per order with at least two distinct items: the sorted set of them."""
@@ -36,19 +42,15 @@ def basket_patterns(sets: DataFrame) -> DataFrame:
     return sets.groupBy("items").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _pairs_of(items) -> F.Column:
-    """All (a, b) with a before b in a sorted array, as structs."""
-    n = F.size(items)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(F.slice(items, i + 1, n - i), lambda y: F.struct(
-            F.element_at(items, i).alias("a"), y.alias("b")))))
-
-
 def pair_counts(patterns: DataFrame) -> DataFrame:
-    return (patterns.select(F.explode(_pairs_of(F.col("items"))).alias("p"), "w")
-            .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
-            .agg(F.sum("w").alias("pair_count")))
+    """Weighted count of each two items that share a basket, ``a`` before ``b``.
+
+    A basket gives one row per item first and its pairs row by row from there,
+    so no array of all pairs is built, however large the basket.
+    """
+    firsts = patterns.select(F.posexplode("items").alias("at", "a"), "items", "w")
+    later = F.slice("items", F.col("at") + 2, F.greatest(F.size("items") - F.col("at") - 1, F.lit(0)))
+    return firsts.select("a", F.explode(later).alias("b"), "w").groupBy("a", "b").agg(F.sum("w").alias("pair_count"))
 
 
 def item_counts(patterns: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def item_counts(patterns: DataFrame) -> DataFrame:
 
 
 def association_rules_mart(line_facts: DataFrame, k: int = 200) -> DataFrame:
-    patterns = basket_patterns(basket_sets(line_facts))
+    patterns = kept_rows(basket_patterns(basket_sets(line_facts)))
     n = patterns.agg(F.sum("w")).scalar()
     items = item_counts(patterns)
     pairs = (pair_counts(patterns)
@@ -173,8 +175,9 @@ def bought_together(listed_lines: DataFrame, k: int = 5) -> DataFrame:
 
     Pairs are counted once per order in one direction and then mirrored; an
     order yields as many pairs as its own products form, whatever the catalogue.
+    The baskets are built once and kept for the three counts.
     """
-    baskets = basket_sets(listed_lines, "product_id").select("items", F.lit(1).alias("w"))
+    baskets = kept_rows(basket_sets(listed_lines, "product_id").select("items", F.lit(1).alias("w")))
     n, counts = baskets.agg(F.count(F.lit(1))).scalar(), item_counts(baskets)
     pairs = pair_counts(baskets).select(
         F.inline(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("partner_id"), "pair_count"),
@@ -190,7 +193,39 @@ def bought_together(listed_lines: DataFrame, k: int = 5) -> DataFrame:
                     (F.expr("(20000 * _together + _chance) div (2 * _chance)") / 10000).cast("double").alias("lift")))
 
 
+def _listed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ShopTables(spark, data_dir)
+    return t.clean_lines.join(t.products.select("product_id"), "product_id", "left_semi")
+
+
 def bought_together_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most often bought with each product, for its page in the shop."""
-    t = ShopTables(spark, data_dir)
-    return bought_together(t.clean_lines.join(t.products.select("product_id"), "product_id", "left_semi"))
+    return bought_together(_listed_lines(spark, data_dir))
+
+
+def frequent_sets(listed_lines: DataFrame, min_baskets: int = 20, min_share: float = 0.001) -> DataFrame:
+    """Sets of two or more products that many baskets hold together, of any size.
+
+    A set counts if at least ``min_baskets`` baskets and a ``min_share`` of all
+    hold it.  FP-growth finds them: each task mines the baskets of its own
+    products, without listing sets that turn out to be rare.  ``lift`` compares
+    the set's support with that of products chosen independently.
+    """
+    baskets = kept_rows(basket_sets(listed_lines, "product_id").select("items"))
+    total = baskets.count()
+    needed = max(min_baskets, math.ceil(round(min_share * total, 6)))
+    if needed > total:
+        return baskets.sparkSession.createDataFrame([], FREQUENT_SETS)
+    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total)  # half a basket keeps rounding from deciding
+    found = kept_rows(model.fit(baskets).freqItemsets.select(F.array_sort("items").alias("items"), "freq"))
+    single = found.filter(F.size("items") == 1).select(F.element_at("items", 1).alias("item"), (F.col("freq") / total).alias("share"))
+    support = F.col("freq") / total
+    return (found.filter(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item")).join(single, "item")
+            .groupBy("items", "freq").agg(F.product("share").alias("chance"))
+            .select(F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"), F.size("items").alias("set_size"),
+                    F.col("freq").alias("baskets"), support.alias("support"), (support / F.col("chance")).alias("lift")))
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sets of products that are often bought together, for bundles and shelf planning."""
+    return frequent_sets(_listed_lines(spark, data_dir))

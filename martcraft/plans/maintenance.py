@@ -11,11 +11,13 @@ with many new orders costs one row in the join.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martcraft.config import DEFAULT_AS_OF
 from martcraft.functions.columns import mean, date_lit, pct, trim_spaces, ts_lit
+from martcraft.session import shared_dir
 from martcraft.sources import sinks
 from martcraft.sources.tables import ShopTables
 
@@ -264,6 +266,54 @@ def run_product_update(products: DataFrame, update, root: str, version: str) ->
     return updated.agg(F.count_if("changed").alias("changed"), F.count(F.lit(1)).alias("products"))
 
 
+def marked_down(products: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The products that :func:`clearance_mart` would mark down, with old and new price."""
+    return clearance_mart(products, as_of).filter("changed").select("product_id", "product_name", "old_price", F.col("price").alias("new_price"))
+
+
+def run_clearance(products: DataFrame, root: str, version: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """List the products to be marked down in ``clearance_preview``, then publish the products table.
+
+    The list is written first, as version ``<version>-preview``, so it can be
+    read before the new prices are visible; it is also returned.
+    """
+    path = sinks.publish_version({"clearance_preview": marked_down(products, as_of)}, root, f"{version}-preview")
+    run_product_update(products, lambda table: clearance_mart(table, as_of), root, version)
+    return products.sparkSession.read.parquet(f"{path}/clearance_preview")
+
+
+def run_product_updates(products: DataFrame, root: str, version: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mark products out of stock, mark down what is left for clearance, and publish both changes as one version.
+
+    The products to be marked down are listed in ``clearance_preview`` of version
+    ``<version>-preview`` first.  Returns the number of products that each update
+    changed; on the published table a second run changes none.
+    """
+    stocked = mark_out_of_stock_mart(products).withColumnRenamed("changed", "_out_of_stock")
+    updated = clearance_mart(stocked, as_of)
+    sinks.publish_version({"clearance_preview": marked_down(stocked, as_of)}, root, f"{version}-preview")
+    path = sinks.publish_version({"products": updated.select(*products.columns), "product_changes": updated.filter("_out_of_stock or changed").select(
+        "product_id", F.when(F.col("changed"), "clearance_markdown").otherwise("mark_out_of_stock").alias("update_name"))}, root, version)
+    changes = products.sparkSession.read.parquet(f"{path}/product_changes")
+    counted = lambda name: F.count_if(F.col("update_name") == name).alias(name)
+    names = ("mark_out_of_stock", "clearance_markdown")
+    return changes.agg(*map(counted, names)).unpivot([], list(names), "update_name", "products_changed")
+
+
+PUBLISH_PRODUCT_UPDATES_SQL = """
+WITH s AS (SELECT *, coalesce(stock_quantity < 5 AND status = 'on_sale', false) AS gone FROM products)
+SELECT 'mark_out_of_stock' AS update_name, count_if(gone) AS products_changed FROM s
+UNION ALL
+SELECT 'clearance_markdown', count_if(NOT gone AND coalesce(datediff('day', listing_date, DATE '2026-07-31') > 180
+                                      AND sales_count < 10 AND status = 'on_sale' AND price > 50, false)) FROM s
+"""
+
+
+def publish_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the products table after both updates and report how many products each changed."""
+    return run_product_updates(ShopTables(spark, data_dir).products, f"{shared_dir(spark)}/products-{uuid.uuid4().hex}", "v1")
+
+
 def recalibrate_mart(products: DataFrame, reviews: DataFrame, tolerance: str = "0.05") -> DataFrame:
     means = reviews.groupBy("product_id").agg(
         mean("rating", 1).cast("decimal(3,1)").alias("review_mean"))
