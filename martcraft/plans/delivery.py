@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from martcraft.operators.ranking import kept_rows
 from martcraft.sources import sinks
 from martcraft.sources.schemas import RAW_SCHEMAS
 from martcraft.sources.tables import ShopTables
@@ -66,7 +67,8 @@ def judged_delivery(stored: dict[str, DataFrame], delivery: dict[str, DataFrame]
 
     ``result`` is inserted, updated, already_stored or unknown_reference;
     ``reason`` names the columns whose references are unknown.  An order with a
-    line of an unknown product is rejected whole.
+    line of an unknown product is rejected whole.  Each table is judged once and
+    kept, as those after it refer to its rows.
     """
     judged: dict[str, DataFrame] = {}
     accepted = lambda name: judged[name].filter("result = 'inserted'")
@@ -85,7 +87,7 @@ def judged_delivery(stored: dict[str, DataFrame], delivery: dict[str, DataFrame]
         reason = F.concat_ws(",", *unknown) if unknown else F.lit("")
         result = (F.when(F.col("_stored"), "updated" if name in REPLACED else "already_stored")
                   .when(reason != "", "unknown_reference").otherwise("inserted"))
-        judged[name] = rows.select(*raw.columns, result.alias("result"), reason.alias("reason"))
+        judged[name] = kept_rows(rows.select(*raw.columns, result.alias("result"), reason.alias("reason")))
     return judged
 
 
@@ -102,7 +104,7 @@ def delivery_report(stored: dict[str, DataFrame], judged: dict[str, DataFrame])
     return out
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+def tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     t = ShopTables(spark, data_dir)
     return ({name: t.raw(name) for name in KEYS},
             {name: spark.read.schema(RAW_SCHEMAS[name]).parquet(t.path(file)) for name, file in DELIVERED.items()})
@@ -110,12 +112,12 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], d
 
 def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What applying the delivery beside the stored tables does to each of them."""
-    stored, delivery = _tables(spark, data_dir)
+    stored, delivery = tables(spark, data_dir)
     return delivery_report(stored, judged_delivery(stored, delivery))
 
 
-def run_delivery(stored: dict[str, DataFrame], delivery: dict[str, DataFrame], root: str, version: str) -> DataFrame:
-    """Publish the five new tables and the rejected rows as one version, all or none; return the report.
+def publish_delivery(stored: dict[str, DataFrame], delivery: dict[str, DataFrame], root: str, version: str) -> dict[str, DataFrame]:
+    """Publish the five new tables and the rejected rows as one version, all or none; return the judged rows.
 
     Rejected rows go to ``<table>_rejected`` with their reason.  Applying the
     same delivery to the new tables changes none of them.
@@ -127,4 +129,9 @@ def run_delivery(stored: dict[str, DataFrame], delivery: dict[str, DataFrame], r
         new[name] = kept.select(*accepted.columns).unionByName(accepted)
         new[f"{name}_rejected"] = judged[name].filter("result = 'unknown_reference'").drop("result")
     sinks.publish_version(new, root, version)
-    return delivery_report(stored, judged)
+    return judged
+
+
+def run_delivery(stored: dict[str, DataFrame], delivery: dict[str, DataFrame], root: str, version: str) -> DataFrame:
+    """Apply a delivery with :func:`publish_delivery` and report what it did to each table."""
+    return delivery_report(stored, publish_delivery(stored, delivery, root, version))

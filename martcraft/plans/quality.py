@@ -7,6 +7,8 @@ driver except table schemas (metadata) for the conformance check.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martcraft.functions.columns import pct, strict_date
@@ -128,19 +130,24 @@ ORPHAN_REFERENCE_COUNTS_SQL = "\nUNION ALL ".join(
     for c, cc, p, pc in RELATIONS)
 
 
-def orphan_reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign-key relation: child rows and distinct keys with no parent (null is an orphan)."""
-    t = ShopTables(spark, data_dir)
     parts = []
     for child, ccol, parent, pcol in RELATIONS:
-        keys = t.raw(parent).select(F.col(pcol).alias(ccol))
-        orphans = t.raw(child).select(ccol).join(keys, ccol, "left_anti")
+        keys = tables[parent].select(F.col(pcol).alias(ccol))
+        orphans = tables[child].select(ccol).join(keys, ccol, "left_anti")
         parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
                                  F.count_distinct(ccol).alias("orphan_keys")).select(
             F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"), "orphan_rows", "orphan_keys"))
     return _union(parts)
 
 
+def orphan_reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown references between the stored tables."""
+    t = ShopTables(spark, data_dir)
+    return orphan_references({name: t.raw(name) for name in ANOMALY_CHECKS})
+
+
 # anomalies -------------------------------------------------------------------------
 
 ANOMALY_CHECKS = {
@@ -170,17 +177,22 @@ ANOMALY_COUNTS_SQL = "\nUNION ALL ".join(
     for table, checks in ANOMALY_CHECKS.items() for name, cond in checks)
 
 
-def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per rule: rows of the raw table that violate it (null comparisons do not)."""
-    t = ShopTables(spark, data_dir)
+def anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per rule: rows of the table that violate it (null comparisons do not)."""
     parts = []
     for table, checks in ANOMALY_CHECKS.items():
-        agg = t.raw(table).agg(*[F.count_if(F.expr(cond)).alias(name) for name, cond in checks])
+        agg = tables[table].agg(*[F.count_if(F.expr(cond)).alias(name) for name, cond in checks])
         long = _unpivot_counts(agg, [n for n, _ in checks], "check_name", "violations")
         parts.append(long.select(F.lit(table).alias("table_name"), "check_name", "violations"))
     return _union(parts)
 
 
+def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values out of range in the stored tables."""
+    t = ShopTables(spark, data_dir)
+    return anomalies({name: t.raw(name) for name in ANOMALY_CHECKS})
+
+
 # time range -------------------------------------------------------------------------
 
 TIME_RANGE_OVERVIEW_SQL = """

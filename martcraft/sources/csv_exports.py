@@ -1,8 +1,9 @@
 """Loading the shop's CSV exports into typed tables.
 
 Exports are UTF-8 with a header, commas, double quotes (doubled inside a text)
-and CRLF line ends; ``\\N`` stands for null, so null and empty text stay apart.
-Columns stand in each export's own order, given by its schema.
+and CRLF line ends; null is an empty field and empty text a quoted one, so any
+text comes back unchanged.  Columns stand in each export's own order, given by
+its schema.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from martcraft.plans import quality
 from martcraft.sources import loaders, sinks
 from martcraft.sources.schemas import RAW_SCHEMAS
 
-CSV_FORMAT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": "\\N",
-              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+CSV_FORMAT = {**sinks.CSV_TEXT, "header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 #: Typed table of each export.
 LOADERS = {"shoppers": loaders.typed_shoppers, "products": loaders.typed_products, "shop_orders": loaders.typed_orders,
@@ -25,22 +26,29 @@ _MISFIT = "_misfit"
 def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The records of an export, with the text of those that don't fit the schema in ``_misfit``."""
     schema = StructType([*RAW_SCHEMAS[name].fields, StructField(_MISFIT, StringType())])
-    return (spark.read.options(**CSV_FORMAT).option("multiLine", True).option("columnNameOfCorruptRecord", _MISFIT)
+    return (spark.read.options(**CSV_FORMAT, nullValue=sinks.EMPTY_FIELD).option("multiLine", True).option("columnNameOfCorruptRecord", _MISFIT)
             .schema(schema).csv(path))
 
 
 def import_exports(spark: SparkSession, export_dir: str, root: str, version: str) -> DataFrame:
     """Load ``export_dir/<table>.csv`` and publish the typed tables, which replace the last version as a whole.
 
-    Records that don't fit their schema go to ``<table>_quarantine``.  The report
-    has rows read and loaded, nulls and text characters of every loaded table.
+    Records that don't fit their schema go to ``<table>_quarantine``.  References
+    and value ranges are checked after the load; :func:`load_checks` returns what
+    was found.  The report has rows read and loaded, nulls and text characters of
+    every loaded table.
     """
     read = {name: read_export(spark, f"{export_dir}/{name}.csv", name) for name in LOADERS}
     good = {name: LOADERS[name](df.filter(F.col(_MISFIT).isNull()).drop(_MISFIT)) for name, df in read.items()}
     misfits = {f"{name}_quarantine": df.filter(F.col(_MISFIT).isNotNull()) for name, df in read.items()}
     path, reports = sinks.publish_version(good | misfits, root, version), []
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in LOADERS}
+    orphans = quality.orphan_references(tables).select(F.col("relation").alias("check_name"), F.col("orphan_rows").alias("rows_found"))
+    anomalies = quality.anomalies(tables).select(F.concat_ws(".", "table_name", "check_name").alias("check_name"),
+                                                 F.col("violations").alias("rows_found"))
+    sinks.write_parquet(orphans.unionByName(anomalies), f"{path}/load_checks")
     for name, df in read.items():
-        table = spark.read.parquet(f"{path}/{name}")
+        table = tables[name]
         nulls = sum((F.count_if(F.col(c).isNull()) for c in table.columns), F.lit(0))
         chars = sum((F.coalesce(F.sum(F.length(c)), F.lit(0)) for c, kind in table.dtypes if kind == "string"), F.lit(0))
         loaded = table.agg(F.count(F.lit(1)).alias("rows_loaded"), nulls.cast("bigint").alias("null_values"),
@@ -52,3 +60,8 @@ def import_exports(spark: SparkSession, export_dir: str, root: str, version: str
     for report in reports[1:]:
         out = out.unionByName(report)
     return out
+
+
+def load_checks(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """Rows with unknown references and values out of range in a loaded version: ``check_name`` and ``rows_found``."""
+    return sinks.read_version(spark, root, "load_checks", version)

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martcraft.functions.columns import strict_date
 from martcraft.plans.cleaning import CLEAN_TABLES
-from martcraft.sources.sinks import CSV_TEXT
+from martcraft.sources.sinks import CSV_TEXT, EMPTY_FIELD
 from martcraft.sources.tables import ShopTables
 
-#: What an empty field reads as before it becomes null; a mark that no text holds keeps quoted empty text apart.
-_NULL = "\0"
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +29,7 @@ def read_preferred(spark: SparkSession, clean_dir: str, data_dir: str, table: st
         return "cleaned_parquet", spark.read.parquet(path).select(*columns)
     if _exists(spark, path := f"{clean_dir}/csv/{name}"):
         schema = getattr(tables, attr).schema
-        reader = spark.read.options(**CSV_TEXT, header=True, multiLine=True, nullValue=_NULL)
+        reader = spark.read.options(**CSV_TEXT, header=True, multiLine=True, nullValue=EMPTY_FIELD)
         return "cleaned_csv", reader.schema(schema).csv(path)
     raw = tables.raw(table)
     dates = {c: strict_date(c) for c, kind in raw.dtypes if kind == "string" and c.endswith("_date")}

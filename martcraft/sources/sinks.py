@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 #: CSV text that reads back unchanged: doubled quotes and blanks kept; null is an empty field, empty text a quoted one.
 CSV_TEXT = {"encoding": "UTF-8", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: What an empty field reads as before it becomes null; a mark that no text holds keeps quoted empty text apart.
+EMPTY_FIELD = "\0"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

@@ -1,19 +1,10 @@
 """Keep every product's mean rating current from the rating feed, read as a stream.
 
-Pipeline: file stream with an explicit schema -> ``dropDuplicates(event_id)``
-(state store; an event delivered twice counts once) -> ``foreachBatch``:
-
-* rejected events (null rating or outside 1..5) are written to the
-  quarantine table with a reason;
-* accepted events are summed per product (count, rating sum, latest event
-  time) and merged with the previous version of the ratings table; the
-  result is written as the version of this batch id.
-
-Each version is derived from the previous batch's version only, and a
-replayed batch id overwrites its own version, so a restart from the
-checkpoint neither loses nor double-counts events.  The ratings table holds
-one row per product, so a version costs a pass over the catalog, not over
-the event history.
+The feed is read with an explicit schema, and an event delivered twice counts
+once.  Rejected events (null rating or outside 1..5) go to the quarantine with a
+reason; accepted ones are summed per product and added to the stored totals.  A
+batch rewrites only the part of the table that holds its products, and a
+restart from the checkpoint neither loses nor double-counts events.
 """
 
 from __future__ import annotations
@@ -24,57 +15,30 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from martcraft.session import shared_dir
 from martcraft.sources.schemas import RAW_RATING_EVENTS
+from martcraft.streaming.totals import add_totals, current_totals, run_available, set_aside
 
 RATINGS_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("ratings", T.LongType()),
     T.StructField("rating_sum", T.LongType()),
     T.StructField("last_event_time", T.TimestampNTZType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
-#: The ids of all events are kept, so the state lies on disk instead of in memory.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def reject_reason(rating) -> F.Column:
     return (F.when(rating.isNull(), F.lit("null_rating"))
             .when((rating < 1) | (rating > 5), F.lit("rating_out_of_range")))
 
 
-def _previous_version(spark: SparkSession, ratings_path: str, batch_id: int) -> DataFrame:
-    try:
-        versions = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path)
-        prev = versions.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        prev = None
-    if prev is None:
-        return spark.createDataFrame([], RATINGS_SCHEMA).drop("batch_id")
-    return versions.filter(F.col("batch_id") == prev).drop("batch_id")
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
 def make_batch_writer(ratings_path: str, quarantine_path: str):
     def write_batch(events: DataFrame, batch_id: int) -> None:
-        spark = events.sparkSession
         reason = reject_reason(F.col("rating"))
-        _write_partition(events.filter(reason.isNotNull()).withColumn("reason", reason), quarantine_path, batch_id)
+        set_aside(events.filter(reason.isNotNull()).withColumn("reason", reason), quarantine_path, batch_id)
         delta = (events.filter(reason.isNull()).groupBy("product_id")
                  .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").cast("long").alias("rating_sum"),
                       F.max("event_time").alias("last_event_time")))
-        merged = (_previous_version(spark, ratings_path, batch_id).unionByName(delta)
-                  .groupBy("product_id")
-                  .agg(F.sum("ratings").cast("long").alias("ratings"),
-                       F.sum("rating_sum").cast("long").alias("rating_sum"),
-                       F.max("last_event_time").alias("last_event_time")))
-        _write_partition(merged, ratings_path, batch_id)
+        add_totals(delta, ["product_id"], {"ratings": F.sum("ratings"), "rating_sum": F.sum("rating_sum"),
+                                           "last_event_time": F.max("last_event_time")}, ratings_path, batch_id)
 
     return write_batch
 
@@ -87,26 +51,12 @@ def run_rating_stream(spark: SparkSession, source_dir: str, state_root: str, sou
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source_dir).dropDuplicates(["event_id"])
     root = state_root.rstrip("/")
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, ROCKSDB)  # a query keeps the settings that it was started with
-    try:
-        query = (events.writeStream.foreachBatch(make_batch_writer(f"{root}/ratings", f"{root}/quarantine"))
-                 .option("checkpointLocation", f"{root}/checkpoint")
-                 .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(_STATE_STORE, before)
-    if not query.awaitTermination(timeout_s) and timeout_s is not None:
-        query.stop()
-        raise TimeoutError(f"the rating stream did not finish within {timeout_s} seconds")
-    if query.exception() is not None:
-        raise query.exception()
+    run_available(events, make_batch_writer(f"{root}/ratings", f"{root}/quarantine"), f"{root}/checkpoint", timeout_s)
 
 
 def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest version of the ratings table with the rounded mean rating."""
-    path = f"{state_root.rstrip('/')}/ratings"
-    latest = spark.read.schema(RATINGS_SCHEMA).parquet(path).agg(F.max("batch_id")).scalar()
-    table = spark.read.schema(RATINGS_SCHEMA).parquet(path).filter(F.col("batch_id") == latest)
+    """The ratings table after the last batch, with the rounded mean rating."""
+    table = current_totals(spark, f"{state_root.rstrip('/')}/ratings", RATINGS_SCHEMA)
     avg = F.round(F.col("rating_sum").cast("decimal(20,0)") / F.col("ratings"), 1).cast("double")
     return table.select("product_id", "ratings", "rating_sum", avg.alias("rating_avg"), "last_event_time")
 

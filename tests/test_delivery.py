@@ -12,7 +12,7 @@ def test_matches_sql(spark, request, which):
 
 
 def test_second_run_changes_nothing(spark, sf0001, tmp_path):
-    stored, delivery = d._tables(spark, sf0001)
+    stored, delivery = d.tables(spark, sf0001)
     root = str(tmp_path / "shop")
     first = {r["table_name"]: r for r in d.run_delivery(stored, delivery, root, "v1").collect()}
     assert all(r["inserted"] for r in first.values()) and first["shoppers"]["updated"]
