@@ -8,6 +8,8 @@ claims, is suppressed.  Everything happens inside a row, so nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from martcraft.llm.tables import SEPARATORS, read_table
@@ -133,6 +135,8 @@ STATEMENTS = (
 )
 _BASE_SCORE = 0.7
 _TEXT_SCORE = 0.9
+#: Places of a rule that are gathered in one array at a time.
+_BLOCK = 128
 
 
 def rules() -> list[tuple[float, str, str, str]]:
@@ -153,14 +157,31 @@ def _keyword_groups() -> Column:
     return F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*own).alias("rules")) for keyword, own in groups.items()])
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _places(words: Column, rule: Column) -> Column:
     """Where the rule's pattern stands in the text: an array of (start, -end, priority, confidence, label)."""
-    found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
-    between = F.split(words, rule["pattern"], -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
+    hits = F.transform(F.regexp_extract_all(words, rule["pattern"], F.lit(0)), lambda hit: F.length(hit))
+    gaps = F.transform(F.split(words, rule["pattern"], -1), lambda gap: F.length(gap))
+    steps = F.filter(F.zip_with(hits, gaps, lambda hit, gap: F.struct(gap.alias("gap"), hit.alias("hit"))), lambda step: step["hit"].isNotNull())
+    return _bound(steps, lambda steps: _bound(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(steps) / _BLOCK).cast("int")), lambda i: F.slice(steps, i * _BLOCK + 1, _BLOCK)),
+        lambda blocks: _gathered(blocks, rule)))
+
+
+def _gathered(blocks: Column, rule: Column) -> Column:
+    """Places of all blocks.  Arrays are copied as they grow, so each block gathers its own, from where it starts."""
+    length = lambda block: F.aggregate(block, F.lit(0), lambda acc, step: acc + step["gap"] + step["hit"])
+    starts = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, block: F.concat(acc, F.array(F.element_at(acc, -1) + length(block))))
+    return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda block, at: _block_places(block, at, rule)))
+
+
+def _block_places(steps: Column, at: Column, rule: Column) -> Column:
+    start = F.struct(at.alias("at"), F.array().cast(
         "array<struct<start:int,back:int,priority:int,confidence:double,label:string>>").alias("places"))
-    steps = F.zip_with(found, F.slice(between, 1, F.size(found)),
-                       lambda hit, gap: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit")))
     return F.aggregate(steps, start, lambda acc, step: F.struct(
         (acc["at"] + step["gap"] + step["hit"]).alias("at"),
         F.concat(acc["places"], F.array(F.struct(

@@ -78,3 +78,11 @@ def test_license_texts_that_do_not_name_themselves(spark):
         "contributors may be used to endorse or promote products derived from this software",
         "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License"])
     assert [got[i]["labels"] for i in range(4)] == ["mit", "bsd", "bsd,bsd-3-clause", "gpl,gpl-3.0"]
+
+
+def test_text_with_thousands_of_statements(spark):
+    """Places are gathered in blocks; what contains them is still recognised in the last one."""
+    text = "released under the MIT license. " * 20_000 + "licensed under the Apache License, Version 2.0"
+    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row["n_base"], row["first_word"], row["last_word"]) == (20_001, 3, 100_003)
+    assert row["labels"] == "apache,apache-2.0,mit" and row["score"] == 0.95
