@@ -394,9 +394,14 @@ def run_upgrade_shipping(orders: DataFrame, root: str, version: str) -> DataFram
 
 # purges -----------------------------------------------------------------------------------
 
-def purge_cancelled_plan(orders: DataFrame, lines: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF):
+def cancelled_before(orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``order_id`` of cancelled orders more than a year old."""
     cutoff = ts_lit(_years_before(as_of, 1))
-    purged = orders.filter((F.col("order_status") == "cancelled") & (F.col("order_date") < cutoff)).select("order_id")
+    return orders.filter((F.col("order_status") == "cancelled") & (F.col("order_date") < cutoff)).select("order_id")
+
+
+def purge_cancelled_plan(orders: DataFrame, lines: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF):
+    purged = cancelled_before(orders, as_of)
     return {
         "orders": orders.join(purged, "order_id", "left_anti"),
         "order_lines": lines.join(purged, "order_id", "left_anti"),

@@ -1,62 +1,90 @@
 """Tables whose versions share files, so that a change rewrites only the files that hold its rows.
 
-A version is a list of files.  It is published after its new files are written,
-so a run that fails leaves the last version as it was.  Files are never changed
-or removed; older versions stay readable.
+A version is a list of files per table.  It is published after all new files
+are written, so a run that fails leaves every table as it was, also when it
+changes several.  Files are never changed or removed; older versions stay
+readable.  The lists pass through the driver: one short name per file.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
+from martcraft.operators.ranking import kept_rows
 from martcraft.sources import sinks
 
 _FILE = "_metadata.file_path"
-
-
-def _write(rows: DataFrame, root: str, cluster: Column) -> list[str]:
-    """Write rows so that no file holds two values of ``cluster``; the new files' names."""
-    path = f"{root}/data/{uuid.uuid4().hex}"
-    rows.withColumn("_cluster", cluster.cast("string")).repartition("_cluster").write.partitionBy("_cluster").parquet(path)
-    return [r[0] for r in rows.sparkSession.read.schema(rows.schema).parquet(path).select(_FILE).distinct().collect()]
-
-
-def _publish(spark: SparkSession, root: str, version: str, files: list[str]) -> None:
-    sinks.publish_version({"files": spark.createDataFrame([(name,) for name in files], "file string")}, root, version)
-
-
-def create_table(rows: DataFrame, root: str, version: str, cluster: Column) -> None:
-    """Publish the first version of a table, with files by ``cluster``, such as the month of an order."""
-    _publish(rows.sparkSession, root, version, _write(rows, root, cluster))
-
-
-def table_files(spark: SparkSession, root: str, version: str | None = None) -> list[str]:
-    return [r["file"] for r in sinks.read_version(spark, root, "files", version).collect()]
-
-
-def read_table(spark: SparkSession, root: str, schema, version: str | None = None) -> DataFrame:
-    """The table in a version, by default the latest."""
-    files = table_files(spark, root, version)
-    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
-
-
-def merge_rows(batch: DataFrame, root: str, version: str, key: str, cluster: Column, delete: bool = False) -> dict[str, int]:
-    """Replace the stored rows whose ``key`` is in ``batch`` by the batch's, add new ones, and publish the result.
-
-    With ``delete`` the stored rows go and nothing is added.  Only the key column
-    is read to find the files that hold such rows; all others pass to the new
-    version as they are.  Returns the number of files kept, replaced and written.
-    """
-    spark = batch.sparkSession
-    files, keys = table_files(spark, root), batch.select(key).distinct()
-    stored = read_table(spark, root, batch.schema)
-    hit = {r[0] for r in stored.select(key, _FILE).join(keys, key, "left_semi").select("file_path").distinct().collect()} if files else set()
-    rows = batch.dropDuplicates([key]).filter(F.lit(not delete))
-    if hit:
-        rows = rows.unionByName(spark.read.schema(batch.schema).parquet(*sorted(hit)).join(keys, key, "left_anti"))
-    written = _write(rows, root, cluster)
-    kept = [name for name in files if name not in hit]
-    _publish(spark, root, version, kept + written)
-    return {"kept": len(kept), "replaced": len(hit), "written": len(written)}
+REPORT = "table_name string, files_kept bigint, files_replaced bigint, files_written bigint"
+
+
+class Layout(NamedTuple):
+    """A table's columns, and the SQL expression whose values have files of their own, such as the month of an order."""
+    schema: StructType
+    cluster: str
+
+
+class Change(NamedTuple):
+    """Rows that replace the stored ones of equal ``key`` or are new; with ``delete`` the stored ones only go."""
+    rows: DataFrame
+    key: str
+    delete: bool = False
+
+
+class SharedTables:
+    def __init__(self, spark: SparkSession, root: str, layout: dict[str, Layout]):
+        self.spark, self.root, self.layout = spark, root, layout
+
+    def create(self, tables: dict[str, DataFrame], version: str) -> None:
+        """Publish the first version."""
+        self._publish({name: self._write(name, rows) for name, rows in tables.items()}, version)
+
+    def files(self, version: str | None = None) -> dict[str, list[str]]:
+        """The files of each table in a version, by default the latest."""
+        found = {name: [] for name in self.layout}
+        for row in sinks.read_version(self.spark, self.root, "files", version).collect():
+            found[row["table_name"]].append(row["file"])
+        return found
+
+    def read(self, name: str, version: str | None = None) -> DataFrame:
+        return self._read(name, self.files(version)[name])
+
+    def apply(self, changes: dict[str, Change], version: str) -> DataFrame:
+        """Apply one change to each named table and publish all as one version.
+
+        Only the key column is read to find the files that hold changed rows; all
+        others pass to the new version as they are.  Repeated keys in a change
+        count once.  Returns the number of files kept, replaced and written.
+        """
+        files, report = self.files(), []
+        for name, change in changes.items():
+            key, held = change.key, files[name]
+            rows = kept_rows(change.rows.dropDuplicates([key]))
+            keys = rows.select(key)
+            found = self._read(name, held).select(key, _FILE).join(keys, key, "left_semi") if held else None
+            hit = {r[0] for r in found.select("file_path").distinct().collect()} if held else set()
+            stay = self._read(name, sorted(hit)).join(keys, key, "left_anti")
+            written = self._write(name, stay if change.delete else stay.unionByName(rows.select(*stay.columns)))
+            files[name] = [file for file in held if file not in hit] + written
+            report.append((name, len(held) - len(hit), len(hit), len(written)))
+        self._publish(files, version)
+        return self.spark.createDataFrame(report, REPORT)
+
+    def _read(self, name: str, files: list[str]) -> DataFrame:
+        schema = self.layout[name].schema
+        return self.spark.read.schema(schema).parquet(*files) if files else self.spark.createDataFrame([], schema)
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows so that no file holds two values of the cluster, large ones in several files; the files' names."""
+        schema, cluster = self.layout[name]
+        path = f"{self.root}/data/{name}-{uuid.uuid4().hex}"
+        (rows.select(*[F.col(field.name).cast(field.dataType) for field in schema]).withColumn("_cluster", F.expr(cluster).cast("string"))
+         .hint("rebalance", F.col("_cluster")).write.partitionBy("_cluster").parquet(path))
+        return [r[0] for r in self.spark.read.schema(schema).parquet(path).select(_FILE).distinct().collect()]
+
+    def _publish(self, files: dict[str, list[str]], version: str) -> None:
+        listed = [(name, file) for name, names in files.items() for file in names]
+        sinks.publish_version({"files": self.spark.createDataFrame(listed, "table_name string, file string")}, self.root, version)

@@ -4,35 +4,43 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from martcraft.functions.columns import month_str
-from martcraft.sources import shared_files, sinks
+from martcraft.sources import sinks
+from martcraft.sources.shared_files import Change, Layout, SharedTables
 from martcraft.sources.tables import ShopTables
 
+MONTH = "date_format(order_date, 'yyyy-MM')"
+
+
+def same_rows(got, want):
+    return got.count() == want.count() and got.exceptAll(want).count() == 0
+
 
 def test_batch_rewrites_only_the_files_of_its_months(spark, sf0001, tmp_path, monkeypatch):
-    root, orders = str(tmp_path / "orders"), ShopTables(spark, sf0001).orders
-    month = F.coalesce(month_str("order_date"), F.lit("none"))
-    shared_files.create_table(orders, root, "v1", month)
-    first = set(shared_files.table_files(spark, root))
+    orders, month = ShopTables(spark, sf0001).orders, F.coalesce(F.expr(MONTH), F.lit("none"))
+    shop = SharedTables(spark, str(tmp_path), {"orders": Layout(orders.schema, MONTH)})
+    shop.create({"orders": orders}, "v1")
+    first = shop.files()["orders"]
     batch = orders.filter(month == "2025-03").withColumn("order_status", F.lit("returned"))
-    report = shared_files.merge_rows(batch, root, "v2", "order_id", month)
-    assert report == {"kept": len(first) - 1, "replaced": 1, "written": 1}
+    replaced = sum("_cluster=2025-03" in name for name in first)
+    report = shop.apply({"orders": Change(batch.unionByName(batch), "order_id")}, "v2").first()
+    assert replaced and (report["files_kept"], report["files_replaced"]) == (len(first) - replaced, replaced)
     want = orders.filter(month != "2025-03").unionByName(batch)
-    read = lambda: shared_files.read_table(spark, root, orders.schema)
-    assert read().count() == want.count() and read().exceptAll(want).count() == 0
+    assert same_rows(shop.read("orders"), want)
 
     def failing(*_):
         raise OSError("storage is away")
     with monkeypatch.context() as patch:
         patch.setattr(sinks, "publish_version", failing)
         with pytest.raises(OSError):
-            shared_files.merge_rows(orders.limit(9), root, "v3", "order_id", month)
-    assert read().exceptAll(want).count() == 0  # the failed run stays invisible
+            shop.apply({"orders": Change(orders.limit(9), "order_id")}, "v3")
+    assert same_rows(shop.read("orders"), want)  # the failed run stays invisible
 
     new = batch.limit(2).withColumn("order_id", F.col("order_id") + 10**9)
-    shared_files.merge_rows(new, root, "v4", "order_id", month)
-    assert read().count() == want.count() + 2
-    shared_files.merge_rows(batch.unionByName(new), root, "v5", "order_id", month, delete=True)
-    assert read().exceptAll(orders.filter(month != "2025-03")).count() == 0 and read().count() == orders.filter(month != "2025-03").count()
-    assert shared_files.read_table(spark, root, orders.schema, "v1").count() == orders.count()
-    assert all(os.path.exists(urlparse(name).path) for name in first)
+    report = shop.apply({"orders": Change(new, "order_id")}, "v4").first()
+    assert report["files_replaced"] == 0 and shop.read("orders").count() == want.count() + 2
+    shop.apply({"orders": Change(batch.unionByName(new).select("order_id"), "order_id", delete=True)}, "v5")
+    assert same_rows(shop.read("orders"), orders.filter(month != "2025-03"))
+    assert same_rows(shop.read("orders", "v1"), orders) and all(os.path.exists(urlparse(name).path) for name in first)
+    shop.apply({"orders": Change(orders, "order_id", delete=True)}, "v6")
+    assert shop.read("orders").count() == 0 and shop.apply({"orders": Change(new, "order_id")}, "v7").first()["files_kept"] == 0
+    assert same_rows(shop.read("orders"), new)
