@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from martcraft.config import VALID_ORDER_STATUSES
 from martcraft.functions.columns import mean, month_str, pct, ratio, round_half_up
 from martcraft.operators.shares import top_k, with_share
+from martcraft.operators.spread import spread
 from martcraft.sources.tables import ShopTables
 
 
@@ -218,7 +219,7 @@ FROM b
 
 
 def basket_size_stats_mart(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    per_order = (lines.join(valid_orders(orders).select("order_id"), "order_id", "left_semi")
+    per_order = (lines.join(spread(valid_orders(orders).select("order_id"), "order_id"), "order_id", "left_semi")
                  .groupBy("order_id")
                  .agg(F.count_distinct("product_id").alias("n"), F.sum("quantity").alias("units")))
     n = F.col("n")
