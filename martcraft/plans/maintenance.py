@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martcraft.config import DEFAULT_AS_OF
 from martcraft.functions.columns import mean, date_lit, pct, trim_spaces, ts_lit
+from martcraft.operators.spread import spread
 from martcraft.session import shared_dir
 from martcraft.sources import sinks
 from martcraft.sources.tables import ShopTables
@@ -154,7 +155,7 @@ def order_line_reconciliation_mart(orders: DataFrame, lines: DataFrame) -> DataF
     per_order = lines.groupBy("order_id").agg(
         F.sum(q * F.col("unit_price")).alias("_g"),
         F.sum(q * F.col("unit_price") * F.coalesce(F.col("discount"), F.lit(0))).alias("_d"))
-    j = orders.select("order_id", "total_amount").join(per_order, "order_id", "left")
+    j = spread(orders.select("order_id", "total_amount"), "order_id").join(per_order, "order_id", "left")
     g = F.coalesce(F.col("_g"), F.lit(0)).cast("decimal(30,2)")
     d = F.coalesce(F.col("_d"), F.lit(0)).cast("decimal(30,4)")
     diff = (F.col("total_amount") - g).cast("decimal(30,2)")

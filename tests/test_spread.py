@@ -1,4 +1,4 @@
-from martcraft.plans import sales
+from martcraft.plans import maintenance, sales
 from martcraft.sources import loaders
 from martcraft.sources.tables import ShopTables
 
@@ -21,3 +21,8 @@ def test_copies_are_looked_for_after_the_shuffle(spark, sf0001, capsys):
 def test_basket_sizes_are_counted_in_all_partitions(spark, sf0001, capsys):
     plan = _plan(sales.basket_size_stats(spark, sf0001), capsys)
     assert any("Exchange hashpartitioning(order_id" in line and "REPARTITION_BY_NUM" in line for line in plan)
+
+
+def test_reconciled_orders_stay_in_all_partitions(spark, sf0001):
+    found = maintenance.order_line_reconciliation(spark, sf0001)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
