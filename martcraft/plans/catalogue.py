@@ -17,14 +17,19 @@ def _written(value: Column, kind: str) -> Column:
 
 
 def column_profile(table: DataFrame, name: str) -> DataFrame:
-    """One row per column of ``table``; one pass counts nulls, distinct values and ranges of all of them."""
-    count = F.count(F.lit(1))
-    measured = table.agg(*[F.struct(
-        F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(i).alias("position"), F.lit(kind).alias("data_type"),
-        (count - F.count(column)).alias("null_count"), F.count_distinct(column).alias("distinct_values"),
-        _written(F.min(column), kind).alias("min_value"), _written(F.max(column), kind).alias("max_value")).alias(column)
-        for i, (column, kind) in enumerate(table.dtypes, 1)])
-    return measured.select(F.inline(F.array(*table.columns)))
+    """One row per column of ``table``.
+
+    Each column's equal values are counted first; nulls, distinct values and the
+    range follow from those counts, so a row is never copied once per column.
+    """
+    def profile(column: str, kind: str, position: int) -> DataFrame:
+        values = table.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        return values.agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+                          F.count("value").alias("distinct_values"), _written(F.min("value"), kind).alias("min_value"),
+                          _written(F.max("value"), kind).alias("max_value")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(position).alias("position"), F.lit(kind).alias("data_type"),
+            "null_count", "distinct_values", "min_value", "max_value")
+    return reduce(DataFrame.unionByName, [profile(column, kind, i) for i, (column, kind) in enumerate(table.dtypes, 1)])
 
 
 def _column_sql(table: str, field, position: int) -> str:

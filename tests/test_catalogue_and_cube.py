@@ -41,3 +41,8 @@ def test_cube_spreads_cells_and_not_orders_over_the_combinations(spark, sf0001,
     cube.sales_cube(spark, sf0001).explain()
     expanded = [line for line in capsys.readouterr().out.splitlines() if " Expand " in line]
     assert len(expanded) == 1 and not re.search(r"\b(order_id|user_id)#", expanded[0])
+
+
+def test_catalogue_copies_no_row_once_per_column(spark, sf0001, capsys):
+    catalogue.column_profile(spark.read.parquet(f"{sf0001}/products.parquet"), "products").explain()
+    assert " Expand " not in capsys.readouterr().out
