@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from martcraft.plans import cleaning, customers, eda, products, reviews, sales
 from martcraft.session import shared_dir
 from martcraft.sources import sinks
+from martcraft.sources.tables import ShopTables
 
 # The exploratory marts exported by default, by name.
 DEFAULT_MARTS = {
@@ -56,9 +57,33 @@ def _stamp() -> str:
 
 
 def run_export(spark: SparkSession, data_dir: str, out_dir: str, marts: dict | None = None) -> DataFrame:
-    """Write each non-empty mart as Parquet and headered CSV; list what was written."""
+    """Write each non-empty mart as Parquet and headered CSV; list what was written.
+
+    The cleaned tables that most marts start from are computed once and kept while
+    the marts are written; Spark finds them in the marts' own plans.
+    """
+    t = ShopTables(spark, data_dir)
+    shared = [table.persist() for table in (t.clean_users, t.clean_products, t.clean_orders, t.line_facts)]
+    try:
+        written = _write_marts(spark, data_dir, out_dir, marts or DEFAULT_MARTS)
+    finally:
+        for table in shared:
+            table.unpersist()
+    parts = [spark.read.parquet(pq).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("mart"), "rows", F.lit(pq).alias("parquet_path"), F.lit(csv).alias("csv_path"))
+        for name, pq, csv in written]
+    if not parts:
+        return spark.createDataFrame([], "mart string, rows bigint, parquet_path string, csv_path string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _write_marts(spark: SparkSession, data_dir: str, out_dir: str, marts: dict) -> list[tuple[str, str, str]]:
+    """Name, Parquet path and CSV path of each mart that has rows."""
     written = []
-    for name, fn in (marts or DEFAULT_MARTS).items():
+    for name, fn in marts.items():
         # Marts are aggregated results (small); keep each one for its two writes.
         df = fn(spark, data_dir).repartition(1).persist()
         try:
@@ -69,15 +94,7 @@ def run_export(spark: SparkSession, data_dir: str, out_dir: str, marts: dict | N
             written.append((name, pq, csv))
         finally:
             df.unpersist()
-    parts = [spark.read.parquet(pq).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("mart"), "rows", F.lit(pq).alias("parquet_path"), F.lit(csv).alias("csv_path"))
-        for name, pq, csv in written]
-    if not parts:
-        return spark.createDataFrame([], "mart string, rows bigint, parquet_path string, csv_path string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return written
 
 
 def export_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

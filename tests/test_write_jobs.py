@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from martcraft.plans import cleaning, maintenance as m, rfm
+from martcraft.plans import cleaning, eda, exports, maintenance as m, rfm
 from martcraft.sources import loaders, sinks
 from martcraft.sources.tables import ShopTables
 
@@ -57,3 +57,14 @@ def test_loads_and_tables_are_written(spark, sf0001, shop, tmp_path):
     cleaning.run_cleaning(spark, sf0001, str(tmp_path / "clean"), "v1")
     orders = spark.read.option("header", True).csv(str(tmp_path / "clean/v1/csv/orders"))
     assert orders.columns == shop.clean_orders.columns and "order_month" in orders.columns
+
+
+def test_exported_marts_share_the_cleaned_tables(spark, sf0001, tmp_path, capsys):
+    def mart(spark, data_dir):
+        found = eda.category_sales(spark, data_dir)
+        found.explain()
+        return found
+    written = exports.run_export(spark, sf0001, str(tmp_path), {"category_sales": mart}).first()
+    assert "InMemoryTableScan" in capsys.readouterr().out and written["rows"] > 0
+    eda.category_sales(spark, sf0001).explain()
+    assert "InMemoryTableScan" not in capsys.readouterr().out  # nothing stays in memory afterwards
