@@ -36,11 +36,13 @@ def cutoff(orders: DataFrame, days: int = HORIZON_DAYS) -> Column:
     return latest - F.make_dt_interval(F.lit(days))
 
 
-def best_sellers(past: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product with its ``appeal``, the share of all buyers who bought it, and its ``place`` by that; ties by id."""
-    pairs = past.select("user_id", "product_id").distinct()
-    everyone = past.agg(F.count_distinct("user_id")).first()[0] or 1
-    counts = products.select("product_id").join(pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "product_id", "left")
+def best_sellers(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product with its ``appeal``, the share of all buyers who bought it, and its ``place`` by that; ties by id.
+
+    ``bought`` holds each user and product once.
+    """
+    everyone = bought.agg(F.count_distinct("user_id")).first()[0] or 1
+    counts = products.select("product_id").join(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "product_id", "left")
     ranked = global_rank(counts.fillna(0, ["buyers"]), [F.desc("buyers"), F.asc("product_id")], "place")
     return ranked.select("product_id", (F.col("buyers") / everyone).alias("appeal"), "place")
 
@@ -49,11 +51,12 @@ def partners(past: DataFrame) -> DataFrame:
     """Per product up to ``PARTNERS`` others that its orders hold more often than all orders do.
 
     ``gain`` is the share of its orders that hold the other beyond what chance explains.
+    Most pairs share too few orders for any gain; they go before the counts of their products are looked up.
     """
     baskets = kept_rows(basket_patterns(basket_sets(past, "product_id")))
     total = baskets.agg(F.sum("w")).first()[0] or 1
     counts = item_counts(baskets)
-    both = pair_counts(baskets).select(F.inline(F.array(
+    both = pair_counts(baskets).filter(F.col("pair_count") > CERTAINTY ** 2).select(F.inline(F.array(
         F.struct(F.col("a").alias("product_id"), F.col("b").alias("partner_id"), "pair_count"),
         F.struct(F.col("b").alias("product_id"), F.col("a").alias("partner_id"), "pair_count"))))
     named = lambda key, count: counts.select(F.col("item").alias(key), F.col("baskets").alias(count))
@@ -66,18 +69,43 @@ def partners(past: DataFrame) -> DataFrame:
             .select("product_id", "partner_id", "gain"))
 
 
+def _free_places(had: str, k: int) -> Column:
+    """The first ``k`` places that the sorted list ``had`` lacks.
+
+    The n-th one had, at place p, has p - n missing ones before it; so the j-th
+    missing one stands at j plus the number of those with fewer than j before them.
+    """
+    before = F.transform(had, lambda place, at: place - at - 1)
+    return F.transform(F.sequence(F.lit(1), F.lit(k)), lambda j: F.size(F.filter(before, lambda b: b < j)) + j.cast("long"))
+
+
+def _leaders(bought: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """The best sellers that can be among the first ``k`` missing ones of a buyer.
+
+    They are no more than ``k`` and the products of the buyer who has most, so every task gets them all.
+    """
+    most = bought.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    return F.broadcast(ranked.filter(F.col("place") <= most + k)
+                       .select("place", F.col("product_id").alias("_seller"), F.col("appeal").alias("_appeal")))
+
+
 def missing_best_sellers(bought: DataFrame, ranked: DataFrame, k: int = OFFERS) -> DataFrame:
     """The first ``k`` best sellers that each buyer lacks: ``user_id``, ``position`` and ``product_id``.
 
-    ``bought`` holds each user and product once.  A bought product at place p, the
-    buyer's n-th by place, has p - n missing ones before it; so the j-th missing
-    one stands at j plus the number of bought ones with fewer than j before them.
+    ``bought`` holds each user and product once.
     """
-    nth = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    before = bought.join(ranked.select("product_id", "place"), "product_id").select("user_id", (F.col("place") - nth).alias("_before"))
-    free = before.groupBy("user_id").agg(F.array(*[F.count_if(F.col("_before") < j) + j for j in range(1, k + 1)]).alias("_places"))
-    places = free.select("user_id", F.posexplode("_places").alias("_at", "place"))
-    return places.join(ranked.select("place", "product_id"), "place").select("user_id", (F.col("_at") + 1).alias("position"), "product_id")
+    leaders = _leaders(bought, ranked, k)
+    had = (bought.join(leaders, F.col("product_id") == F.col("_seller"), "left")
+           .groupBy("user_id").agg(F.array_sort(F.collect_list("place")).alias("_had")))
+    return (had.select("user_id", F.posexplode(_free_places("_had", k)).alias("_at", "place")).join(leaders, "place")
+            .select("user_id", (F.col("_at") + 1).alias("position"), F.col("_seller").alias("product_id")))
+
+
+def _with_partners(ranked: DataFrame, related: DataFrame) -> DataFrame:
+    """Every product with its ``place`` and the list of its ``partners``, null if it has none."""
+    known = related.join(ranked.withColumnRenamed("product_id", "partner_id"), "partner_id")
+    lists = known.groupBy("product_id").agg(F.collect_list(F.struct(F.col("partner_id").alias("product_id"), "place", "appeal", "gain")).alias("partners"))
+    return ranked.select("product_id", "place").join(lists, "product_id", "left")
 
 
 def recommend(bought: DataFrame, ranked: DataFrame, related: DataFrame, k: int = OFFERS) -> DataFrame:
@@ -85,22 +113,39 @@ def recommend(bought: DataFrame, ranked: DataFrame, related: DataFrame, k: int =
 
     A product's worth is its appeal to all buyers plus the gains that it has from
     the buyer's purchases; ties go to the better seller.
-    """
-    gains = (bought.join(related, "product_id").groupBy("user_id", F.col("partner_id").alias("product_id")).agg(F.sum("gain").alias("gain"))
-             .join(bought, ["user_id", "product_id"], "left_anti"))
-    offers = (missing_best_sellers(bought, ranked, k).select("user_id", "product_id", F.lit(0.0).alias("gain")).unionByName(gains)
-              .groupBy("user_id", "product_id").agg(F.sum("gain").alias("gain")).join(ranked, "product_id"))
-    best = Window.partitionBy("user_id").orderBy(F.desc(F.col("appeal") + F.col("gain")), "place")
-    return offers.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= k).select("user_id", "position", "product_id")
-
 
-def train(past: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The model's two tables: ``best_sellers`` and ``partners``."""
-    return {"best_sellers": best_sellers(past, products), "partners": partners(past)}
+    Purchases travel to their buyer's task once, each with the list of its
+    product's partners.  They are merged by product first, so that equal lists
+    stand together and compress.  All later steps stay in that task.
+    """
+    own = F.struct("product_id", "place", F.lit(None).cast("double").alias("appeal"), F.lit(None).cast("double").alias("gain"))
+    wanted = (bought.join(_with_partners(ranked, related).hint("merge"), "product_id").repartition("user_id")
+              .select("user_id", F.inline(F.concat(F.array(own), F.coalesce("partners", F.array()))))
+              .groupBy("user_id", "product_id", "place")
+              .agg((F.max("appeal") + F.sum("gain")).alias("worth"), F.max(F.col("gain").isNull()).alias("_owned")))
+    best = Window.partitionBy("user_id").orderBy("_owned", F.desc("worth"), "place")
+    partner = F.struct("product_id", "place", "worth")
+    buyers = (wanted.withColumn("_nth", F.row_number().over(best)).groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("_owned"), F.col("place")))).alias("_had"),
+        F.collect_list(F.when(~F.col("_owned") & (F.col("_nth") <= k), partner)).alias("_partners")))
+    sellers = F.transform(F.array_except(_free_places("_had", k), F.col("_partners.place")), lambda place: F.struct(
+        F.lit(None).cast("long").alias("product_id"), place.alias("place"), F.lit(None).cast("double").alias("worth")))
+    offers = (buyers.select("user_id", F.inline(F.concat("_partners", sellers)))
+              .join(_leaders(bought, ranked, k), "place", "left")
+              .select("user_id", "place", F.coalesce("product_id", "_seller").alias("product_id"), F.coalesce("worth", "_appeal").alias("worth"))
+              .filter(F.col("product_id").isNotNull()))
+    first = Window.partitionBy("user_id").orderBy(F.desc("worth"), "place")
+    return offers.withColumn("position", F.row_number().over(first)).filter(F.col("position") <= k).select("user_id", "position", "product_id")
+
+
+def train(past: DataFrame, products: DataFrame, bought: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The model's two tables: ``best_sellers`` and ``partners``; ``bought`` holds each user and product of ``past`` once, if known."""
+    return {"best_sellers": best_sellers(bought or kept_rows(_buyers_products(past)), products), "partners": partners(past)}
 
 
 def _buyers_products(bought: DataFrame) -> DataFrame:
-    return bought.select("user_id", "product_id").distinct()
+    """Each user and product once, a user's in one task."""
+    return bought.select("user_id", "product_id").repartition("user_id").distinct()
 
 
 def with_outcome(offers: DataFrame, later: DataFrame) -> DataFrame:
@@ -120,8 +165,9 @@ def _split_purchases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for every buyer as of 90 days before the latest order, and whether they bought them since."""
     past, later, products = _split_purchases(spark, data_dir)
-    model = train(past, products)
-    return with_outcome(recommend(kept_rows(_buyers_products(past)), model["best_sellers"], model["partners"]), later)
+    bought = kept_rows(_buyers_products(past))
+    model = train(past, products, bought)
+    return with_outcome(recommend(bought, model["best_sellers"], model["partners"]), later)
 
 
 def run_recommender(past: DataFrame, later: DataFrame, products: DataFrame, root: str, version: str) -> DataFrame:
@@ -130,9 +176,9 @@ def run_recommender(past: DataFrame, later: DataFrame, products: DataFrame, root
     ``list`` is ``recommended`` or ``best_sellers``, which offers each buyer the
     best sellers they lack.
     """
-    sinks.publish_version(train(past, products), root, version)
-    ranked, related = (sinks.read_version(past.sparkSession, root, name, version) for name in ("best_sellers", "partners"))
     bought = kept_rows(_buyers_products(past))
+    sinks.publish_version(train(past, products, bought), root, version)
+    ranked, related = (sinks.read_version(past.sparkSession, root, name, version) for name in ("best_sellers", "partners"))
     lists = {"recommended": recommend(bought, ranked, related), "best_sellers": missing_best_sellers(bought, ranked)}
     counted = [with_outcome(offers, later).agg(F.lit(name).alias("list"), F.count(F.lit(1)).alias("offers"), F.count_if("bought_later").alias("bought_later"))
                for name, offers in lists.items()]

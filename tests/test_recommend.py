@@ -64,3 +64,10 @@ def test_buyers_of_nearly_everything_get_what_is_left(spark):
     assert by_user(1) == [9, 10, 11] and by_user(2) == [] and by_user(3) == [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]
     none = r.train(past.limit(0), products)
     assert r.recommend(past.limit(0), none["best_sellers"], none["partners"]).count() == 0
+
+
+def test_purchases_travel_to_their_buyer_once(spark, capsys):
+    past, products = _past(spark, [(1, range(9)), (2, range(12))]), spark.range(12).withColumnRenamed("id", "product_id")
+    model = r.train(past, products)
+    r.recommend(r._buyers_products(past).checkpoint(), model["best_sellers"], model["partners"]).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(user_id") == 1
