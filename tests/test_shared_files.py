@@ -44,3 +44,17 @@ def test_batch_rewrites_only_the_files_of_its_months(spark, sf0001, tmp_path, mo
     shop.apply({"orders": Change(orders, "order_id", delete=True)}, "v6")
     assert shop.read("orders").count() == 0 and shop.apply({"orders": Change(new, "order_id")}, "v7").first()["files_kept"] == 0
     assert same_rows(shop.read("orders"), new)
+
+
+def test_what_stays_of_large_files_is_written_where_it_is_read(spark, tmp_path, monkeypatch):
+    layout = {"items": Layout(spark.range(1).selectExpr("id", "id AS worth").schema, "id div 100")}
+    stored, change = spark.range(300).selectExpr("id", "id AS worth"), spark.range(7, 8).selectExpr("id", "0L AS worth")
+    want = stored.filter("id <> 7").unionByName(change)
+    for few, written in ((10, 2), (0, 1)):  # one changed key, known to every task or not
+        monkeypatch.setattr("martcraft.sources.shared_files.SMALL_FILE", 0, raising=False)
+        monkeypatch.setattr("martcraft.sources.shared_files.FEW_KEYS", few, raising=False)
+        shop = SharedTables(spark, f"{tmp_path}/{few}", layout)
+        shop.create({"items": stored}, "v1")
+        report = shop.apply({"items": Change(change, "id")}, "v2").first()
+        assert (report["files_kept"], report["files_replaced"], report["files_written"]) == (2, 1, written)
+        assert same_rows(shop.read("items"), want)
