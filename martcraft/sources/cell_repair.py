Convert plain numbers directly when loading damaged exports

Symptom: load_with_cell_repair spent 3,523 CPU seconds per GB, most of it on cells that were never damaged.
Evidence: The log of rejected cells took 91 of about 146 CPU seconds. Its plan worked out every cell's reason in a filter, then again for the log, and each conversion repeated the same patterns many times. In a separate timing, a failed cast took about 20 times as long as a successful one.
Fix: A cell that is a plain number is cast as it stands, patterns keep unsuitable text away from integer casts, and reasons are worked out only for records with an unusual cell. Tables and log are the same as before.
Effect: at 1 GB of input CPU 1907 -> 650 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 96 -> 19 s, peak JVM execution memory of a task 36 -> 38 MB; at 6 GB of input CPU 9906 -> 2394 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 189 -> 27 s, peak JVM execution memory of a task 84 -> 50 MB; with hot keys, at 1 GB of input CPU 2206 -> 660 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 119 -> 18 s, peak JVM execution memory of a task 36 -> 38 MB.

@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ByteType, DataType, DateType, IntegerType, LongType, ShortType, StringType, StructType
+from pyspark.sql.types import ByteType, DataType, DateType, DecimalType, IntegerType, LongType, ShortType, StringType, StructType
 
 from martcraft.functions.columns import strict_date, strip_ws
 from martcraft.sources import sinks
 
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_INTEGERS = {ByteType: 8, ShortType: 16, IntegerType: 32, LongType: 64}
+#: Digits of which any whole number fits the type.
+_DIGITS = {ByteType: 2, ShortType: 4, IntegerType: 9, LongType: 18}
+
+
+def _plain_number(kind: DataType) -> str | None:
+    """The pattern of numbers that surely fit the type as they stand; nearly all cells match it and need no repair."""
+    if type(kind) in _DIGITS:
+        return rf"^-?[0-9]{{1,{_DIGITS[type(kind)]}}}\z"
+    if isinstance(kind, DecimalType) and kind.precision > kind.scale:
+        return rf"^-?[0-9]{{1,{kind.precision - kind.scale}}}(\.[0-9]{{0,{kind.scale}}})?\z"
+    return None
 
 
 def converted(text: Column, kind: DataType) -> tuple[Column, Column]:
@@ -19,6 +30,8 @@ def converted(text: Column, kind: DataType) -> tuple[Column, Column]:
 
     Integers may stand between white space and lose a fraction toward zero.
     Dates are real ``yyyy-MM-dd`` dates, and empty text is no date at all.
+    Patterns keep other text from the casts, because a cast that fails takes
+    many times as long as one that succeeds.
     """
     if isinstance(kind, StringType):
         return text, F.lit(None).cast("string")
@@ -26,26 +39,36 @@ def converted(text: Column, kind: DataType) -> tuple[Column, Column]:
         value = strict_date(text)
         return value, F.when(value.isNull() & (text != ""), "not_a_date")
     plain = strip_ws(text)
-    if type(kind) in _INTEGERS:
-        limit = 2 ** (_INTEGERS[type(kind)] - 1)
-        whole = F.regexp_extract(plain, r"^([+-]?[0-9]*)", 1)
-        number = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("decimal(38,0)"))
-        fits = F.coalesce(number.between(-limit, limit - 1), F.lit(False))
-        return (F.when(plain.rlike(_NUMBER) & fits, number.cast(kind)),
-                F.when(~plain.rlike(_NUMBER), "not_a_number").when(text.isNotNull() & ~fits, "out_of_range"))
     value = plain.try_cast(kind)
     if kind.typeName().startswith("timestamp"):
         return value, F.when(value.isNull() & text.isNotNull(), "not_a_time")
+    if type(kind) in _DIGITS:
+        may_fit = rf"^[+-]?0*[0-9]{{1,{_DIGITS[type(kind)] + 1}}}(\.[0-9]*)?$"
+        value = (F.when(plain.rlike(may_fit), F.regexp_replace(plain, r"\.[0-9]*$", "").try_cast(kind))
+                 .when(plain.rlike(r"^[+-]?\.[0-9]+$"), F.lit(0).cast(kind)))
+    if pattern := _plain_number(kind):
+        value = F.when(text.rlike(pattern), text.try_cast(kind)).otherwise(value)
     return value, F.when(value.isNull() & text.isNotNull(), F.when(plain.rlike(_NUMBER), "out_of_range").otherwise("not_a_number"))
 
 
 def repaired(export: DataFrame, schema: StructType) -> DataFrame:
-    """The typed records of a text export, with ``_rejected``: (column_name, cell_text, reason) of each cell that became null."""
+    """The typed records of a text export; cells that can't be converted are null."""
+    return export.select(*[converted(F.col(field.name), field.dataType)[0].cast(field.dataType).alias(field.name) for field in schema.fields])
+
+
+def rejected(export: DataFrame, schema: StructType) -> DataFrame:
+    """The cells of a text export that can't be converted: record_id (the first column), column_name, cell_text and reason.
+
+    Reasons are worked out only for records with a cell that isn't a plain number or date.
+    """
     cells = {field.name: converted(F.col(field.name), field.dataType) for field in schema.fields}
-    rejected = F.array_compact(F.array(*[
+    odd = [~F.col(field.name).rlike(pattern) if (pattern := _plain_number(field.dataType)) else cells[field.name][1].isNotNull()
+           for field in schema.fields]
+    log = F.array_compact(F.array(*[
         F.when(reason.isNotNull(), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell_text"), reason.alias("reason")))
         for name, (_, reason) in cells.items()]))
-    return export.select(*[value.cast(schema[name].dataType).alias(name) for name, (value, _) in cells.items()], rejected.alias("_rejected"))
+    record_id = cells[schema.fields[0].name][0].cast("bigint")
+    return export.filter(reduce(or_, odd)).select(record_id.alias("record_id"), F.inline(log))
 
 
 def load_repaired(exports: dict[str, DataFrame], schemas: dict[str, StructType], root: str, version: str) -> DataFrame:
@@ -54,8 +77,6 @@ def load_repaired(exports: dict[str, DataFrame], schemas: dict[str, StructType],
     The log names a record by its first column and lists repeated records once.
     """
     tables = {name: repaired(export, schemas[name]) for name, export in exports.items()}
-    logs = [df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("record_id"), F.inline("_rejected")).distinct()
-            for name, df in tables.items()]
-    path = sinks.publish_version({name: df.drop("_rejected") for name, df in tables.items()}
-                                 | {"rejected_cells": reduce(DataFrame.unionByName, logs)}, root, version)
+    logs = [rejected(export, schemas[name]).distinct().select(F.lit(name).alias("table_name"), "*") for name, export in exports.items()]
+    path = sinks.publish_version(tables | {"rejected_cells": reduce(DataFrame.unionByName, logs)}, root, version)
     return next(iter(exports.values())).sparkSession.read.parquet(f"{path}/rejected_cells")
