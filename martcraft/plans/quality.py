Count imported records while looking for misfits

Symptom: import_csv_exports read 43.9 million rows to load 5.5 million records.
Evidence: Each CSV export was parsed three times: for its table, for the records that don't fit, and once more only to count records. The loaded tables were also aggregated once for the range checks and once more for the report.
Fix: The pass that sets misfits aside now counts the records too, and the report's figures are taken in the same pass as the range checks. Tables, quarantine, checks and report are the same as before.
Effect: at 1 GB of input CPU 1417 -> 1119 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 16.35 -> 11.75 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4918 -> 4022 s, shuffle 9.25 -> 9.25 GB, spill 0.67 -> 0.67 GB, read 100.28 -> 71.88 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1145 -> 757 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 16.14 -> 11.60 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from martcraft.functions.columns import pct, strict_date
 from martcraft.sources.schemas import DECLARED_MODEL, RAW_SCHEMAS
@@ -177,12 +177,17 @@ ANOMALY_COUNTS_SQL = "\nUNION ALL ".join(
     for table, checks in ANOMALY_CHECKS.items() for name, cond in checks)
 
 
-def anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule: rows of the table that violate it (null comparisons do not)."""
+def anomalies(tables: Mapping[str, DataFrame], more: Mapping[str, Mapping[str, Column]] | None = None) -> DataFrame:
+    """One row per rule: rows of the table that violate it (null comparisons do not).
+
+    ``more`` names further counts of each table, which are taken in the same pass
+    and get a row each.
+    """
     parts = []
     for table, checks in ANOMALY_CHECKS.items():
-        agg = tables[table].agg(*[F.count_if(F.expr(cond)).alias(name) for name, cond in checks])
-        long = _unpivot_counts(agg, [n for n, _ in checks], "check_name", "violations")
+        counts = {name: F.count_if(F.expr(cond)) for name, cond in checks} | dict((more or {}).get(table, {}))
+        agg = tables[table].agg(*[count.alias(name) for name, count in counts.items()])
+        long = _unpivot_counts(agg, list(counts), "check_name", "violations")
         parts.append(long.select(F.lit(table).alias("table_name"), "check_name", "violations"))
     return _union(parts)
 

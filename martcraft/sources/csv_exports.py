@@ -8,7 +8,7 @@ its schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martcraft.plans import quality
@@ -21,6 +21,7 @@ CSV_FORMAT = {**sinks.CSV_TEXT, "header": True, "timestampNTZFormat": "yyyy-MM-d
 LOADERS = {"shoppers": loaders.typed_shoppers, "products": loaders.typed_products, "shop_orders": loaders.typed_orders,
            "order_lines": loaders.typed_order_lines, "reviews": loaders.typed_reviews}
 _MISFIT = "_misfit"
+_FIGURES = ("rows_loaded", "null_values", "text_chars")
 
 
 def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -40,26 +41,32 @@ def import_exports(spark: SparkSession, export_dir: str, root: str, version: str
     """
     read = {name: read_export(spark, f"{export_dir}/{name}.csv", name) for name in LOADERS}
     good = {name: LOADERS[name](df.filter(F.col(_MISFIT).isNull()).drop(_MISFIT)) for name, df in read.items()}
-    misfits = {f"{name}_quarantine": df.filter(F.col(_MISFIT).isNotNull()) for name, df in read.items()}
-    path, reports = sinks.publish_version(good | misfits, root, version), []
+    records = {name: Observation() for name in read}  # counted where the misfits are looked for, as that reads every record once
+    misfits = {f"{name}_quarantine": df.observe(records[name], F.count(F.lit(1)).alias("rows_read")).filter(F.col(_MISFIT).isNotNull())
+               for name, df in read.items()}
+    path = sinks.publish_version(good | misfits, root, version)
     tables = {name: spark.read.parquet(f"{path}/{name}") for name in LOADERS}
+    found = quality.anomalies(tables, {name: _figures(table) for name, table in tables.items()}).collect()
+    figures = {(r["table_name"], r["check_name"]): r["violations"] for r in found}
+    report = [{"table_name": name, "rows_read": records[name].get["rows_read"]} | {figure: figures.pop((name, figure)) for figure in _FIGURES}
+              for name in LOADERS]
     orphans = quality.orphan_references(tables).select(F.col("relation").alias("check_name"), F.col("orphan_rows").alias("rows_found"))
-    anomalies = quality.anomalies(tables).select(F.concat_ws(".", "table_name", "check_name").alias("check_name"),
-                                                 F.col("violations").alias("rows_found"))
+    anomalies = _listed(spark, [{"check_name": ".".join(check), "rows_found": rows} for check, rows in figures.items()])
     sinks.write_parquet(orphans.unionByName(anomalies), f"{path}/load_checks")
-    for name, df in read.items():
-        table = tables[name]
-        nulls = sum((F.count_if(F.col(c).isNull()) for c in table.columns), F.lit(0))
-        chars = sum((F.coalesce(F.sum(F.length(c)), F.lit(0)) for c, kind in table.dtypes if kind == "string"), F.lit(0))
-        loaded = table.agg(F.count(F.lit(1)).alias("rows_loaded"), nulls.cast("bigint").alias("null_values"),
-                           chars.cast("bigint").alias("text_chars"))
-        records = df.agg(F.count(F.lit(1))).scalar()
-        reports.append(loaded.select(F.lit(name).alias("table_name"), records.alias("rows_read"), "rows_loaded",
-                                     "null_values", "text_chars"))
-    out = reports[0]
-    for report in reports[1:]:
-        out = out.unionByName(report)
-    return out
+    return _listed(spark, report)
+
+
+def _listed(spark: SparkSession, rows: list[dict[str, str | int]]) -> DataFrame:
+    """A few names and counts as a table, made without Python on the executors."""
+    value = lambda v: F.lit(v).cast("bigint") if isinstance(v, int) else F.lit(v)
+    return spark.range(1).select(F.inline(F.array(*[F.struct(*[value(v).alias(name) for name, v in row.items()]) for row in rows])))
+
+
+def _figures(table: DataFrame) -> dict[str, Column]:
+    """Rows, nulls and text characters of a table, as ``_FIGURES`` names them."""
+    nulls = sum((F.count_if(F.col(c).isNull()) for c in table.columns), F.lit(0))
+    chars = sum((F.coalesce(F.sum(F.length(c)), F.lit(0)) for c, kind in table.dtypes if kind == "string"), F.lit(0))
+    return dict(zip(_FIGURES, (F.count(F.lit(1)), nulls.cast("bigint"), chars.cast("bigint"))))
 
 
 def load_checks(spark: SparkSession, root: str, version: str) -> DataFrame:
